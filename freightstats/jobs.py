@@ -8,12 +8,19 @@ for them, and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from freightstats.operators.current import current_rows
-from freightstats.plans import reports
+from freightstats.operators.current import current_as_of, current_rows
+from freightstats.operators.lookups import enrich
+from freightstats.plans import analyses, reports
+from freightstats.session import run_folder
 from freightstats.sources.tables import read_shipments, read_table
 
+# Moment at which the as-of mode totals are taken by default.
+AS_OF = dt.datetime(2013, 1, 31, tzinfo=dt.timezone.utc)
+
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """Current shipment rows of a dataset folder."""
@@ -133,3 +140,168 @@ def exports_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 def exports_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exports_by_country(current(spark, folder))
+
+
+# Further estimates ---------------------------------------------------------
+
+
+def format_report_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.format_report_numbers(current(spark, folder))
+
+
+def weighted_shipment_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.weighted_shipment_measures(current(spark, folder))
+
+
+def ton_miles_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.ton_miles_by_mode(current(spark, folder))
+
+
+def mode_estimates_with_error(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.mode_estimates_with_error(current(spark, folder))
+
+
+def hazmat_tons_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.hazmat_tons_by_mode(current(spark, folder))
+
+
+def circuity_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.circuity_by_mode(current(spark, folder))
+
+
+def quarter_by_mode_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.quarter_by_mode_pivot(current(spark, folder))
+
+
+def quarterly_trend_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.quarterly_trend_by_mode(current(spark, folder))
+
+
+def export_value_by_country_and_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.export_value_by_country_and_mode(current(spark, folder))
+
+
+def mode_commodity_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.mode_commodity_rollup(current(spark, folder))
+
+
+def value_per_ton_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.value_per_ton_by_commodity(current(spark, folder))
+
+
+def temperature_controlled_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.temperature_controlled_share(current(spark, folder))
+
+
+def mode_share_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.mode_share_by_commodity(current(spark, folder))
+
+
+def industry_commodity_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.industry_commodity_matrix(current(spark, folder))
+
+
+def industry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.industry_summary(current(spark, folder), _codes(spark, folder, "industry_codes"))
+
+
+def distance_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.distance_band_summary(current(spark, folder))
+
+
+def state_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.state_flow_matrix(current(spark, folder))
+
+
+def area_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.area_flow_matrix(current(spark, folder))
+
+
+def top_corridors_by_value(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.top_corridors_by_value(current(spark, folder))
+
+
+def state_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.state_net_flow(current(spark, folder))
+
+
+def small_cell_suppression(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.small_cell_suppression(current(spark, folder))
+
+
+def intrastate_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.intrastate_share_by_state(current(spark, folder))
+
+
+def export_share_by_origin_state(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.export_share_by_origin_state(current(spark, folder))
+
+
+def top_commodities_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.top_commodities_by_origin(current(spark, folder))
+
+
+def origin_area_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.origin_area_summary(current(spark, folder), _codes(spark, folder, "area_codes"))
+
+
+def metro_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.metro_type_summary(current(spark, folder), _codes(spark, folder, "area_codes"))
+
+
+def suppression_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.suppression_summary(current(spark, folder))
+
+
+def code_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.code_coverage_audit(
+        current(spark, folder),
+        _codes(spark, folder, "state_codes"),
+        _codes(spark, folder, "area_codes"),
+        _codes(spark, folder, "industry_codes"),
+        _codes(spark, folder, "commodity_codes"),
+        _codes(spark, folder, "mode_codes"),
+    )
+
+
+def as_of_mode_totals(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The mode summary as it stood at ``as_of``, from rows landed by then."""
+    return reports.mode_summary(current_as_of(read_shipments(spark, folder), as_of))
+
+
+# Landing -------------------------------------------------------------------
+
+
+def late_arrivals_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.late_arrivals_by_quarter(read_shipments(spark, folder))
+
+
+def repeated_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.repeated_batch_files(read_shipments(spark, folder))
+
+
+def revision_impact_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.revision_impact_by_mode(read_shipments(spark, folder))
+
+
+def describe_shipments_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.describe_schema(read_shipments(spark, folder))
+
+
+def enrich_shipments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Decode all seven codes of every current row and write the enriched table.
+
+    The table is written as Parquet to ``target`` (a new folder under the
+    session's checkpoint folder when not given) and returned as read back.
+    """
+    enriched = enrich(
+        current(spark, folder),
+        _codes(spark, folder, "state_codes"),
+        _codes(spark, folder, "area_codes"),
+        _codes(spark, folder, "industry_codes"),
+        _codes(spark, folder, "commodity_codes"),
+        _codes(spark, folder, "mode_codes"),
+    )
+    target = target or run_folder(spark, "enriched_shipments")
+    enriched.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -9,7 +9,12 @@ from .compare import compare_with_sql
 from .conftest import dataset
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+# Formatted text is checked in test_presentation.py: a sum within rounding
+# error of a half may round either way.
+NAMES = [n for n in reference_sql_names() if n != "format_report_numbers"]
+
+
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, scale):
     folder = dataset(scale)
