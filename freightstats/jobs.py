@@ -16,6 +16,7 @@ from freightstats.operators.current import current_as_of, current_rows
 from freightstats.operators.lookups import enrich
 from freightstats.plans import analyses, reports
 from freightstats.session import run_folder
+from freightstats.sources import staging
 from freightstats.sources.tables import read_shipments, read_table
 
 # Moment at which the as-of mode totals are taken by default.
@@ -305,3 +306,39 @@ def enrich_shipments(spark: SparkSession, folder: str, target: str | None = None
     target = target or run_folder(spark, "enriched_shipments")
     enriched.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Staging -------------------------------------------------------------------
+
+
+def stage_code_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Check and land the five code tables; returns them in one long table."""
+    return staging.stage_code_tables(spark, folder, target or run_folder(spark, "code_tables"))
+
+
+def _ingest(spark: SparkSession, folder: str, staged: str | None, quarantine: str | None):
+    staged = staged or run_folder(spark, "staged_shipments")
+    quarantine = quarantine or run_folder(spark, "quarantined_shipments")
+    return staging.ingest_shipments(read_shipments(spark, folder), staged, quarantine)
+
+
+def ingest_shipments(
+    spark: SparkSession, folder: str, staged: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Validate, deduplicate and stage current shipments by quarter; bad rows go to quarantine."""
+    return _ingest(spark, folder, staged, quarantine)[0]
+
+
+def quarantine_shipments(
+    spark: SparkSession, folder: str, staged: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The quarantine table written by an ingest: bad rows with the first rule they break."""
+    return _ingest(spark, folder, staged, quarantine)[1]
+
+
+def merge_shipment_revisions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Stage the base landing files, then merge the correction files into that table in place."""
+    table = table or run_folder(spark, "shipments_with_revisions")
+    rows = read_shipments(spark, folder)
+    staging.merge_revisions(spark, table, rows.where(~staging.is_revision()))
+    return staging.merge_revisions(spark, table, rows.where(staging.is_revision()))
