@@ -12,9 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightstats.operators import models
+from freightstats.operators.calibration import rake
+from freightstats.operators.clustering import cluster_areas
 from freightstats.operators.current import current_as_of, current_rows
 from freightstats.operators.lookups import enrich
-from freightstats.plans import analyses, reports
+from freightstats.plans import analyses, estimation, reports
 from freightstats.session import run_folder
 from freightstats.sources import staging
 from freightstats.sources.tables import read_shipments, read_table
@@ -342,3 +345,60 @@ def merge_shipment_revisions(spark: SparkSession, folder: str, table: str | None
     rows = read_shipments(spark, folder)
     staging.merge_revisions(spark, table, rows.where(~staging.is_revision()))
     return staging.merge_revisions(spark, table, rows.where(staging.is_revision()))
+
+
+# Distribution, sketches, sampling error ------------------------------------
+
+
+def approx_value_quantiles_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.approx_value_quantiles_by_mode(current(spark, folder))
+
+
+def weighted_median_distance_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.weighted_median_distance_by_commodity(current(spark, folder))
+
+
+def value_outliers_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.value_outliers_by_commodity(current(spark, folder))
+
+
+def approx_distinct_routes_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.approx_distinct_routes_by_commodity(current(spark, folder))
+
+
+def heavy_hitter_origin_areas(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.heavy_hitter_origin_areas(current(spark, folder))
+
+
+def stratified_sample_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.stratified_sample_by_mode(current(spark, folder))
+
+
+def random_group_variance_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.random_group_variance_by_mode(current(spark, folder))
+
+
+def bootstrap_intervals_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.bootstrap_intervals_by_mode(current(spark, folder))
+
+
+def refit_error_model(spark: SparkSession, folder: str) -> DataFrame:
+    return estimation.refit_error_model(current(spark, folder))
+
+
+def weight_calibration_raking(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows with weights raked to the calibration margins (convergence is logged)."""
+    result = rake(current(spark, folder), read_table(spark, folder, "calibration_margins"))
+    return result.weights.select("shipmt_id", "orig_state", "naics", "mode", "wgt_factor", "calibrated_weight")
+
+
+def impute_withheld_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return models.impute_withheld_mode(current(spark, folder))
+
+
+def predict_missing_routed_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_missing_routed_distance(current(spark, folder))
+
+
+def area_commodity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_areas(current(spark, folder))
