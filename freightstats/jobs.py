@@ -17,7 +17,7 @@ from freightstats.operators.calibration import rake
 from freightstats.operators.clustering import cluster_areas
 from freightstats.operators.current import current_as_of, current_rows
 from freightstats.operators.lookups import enrich
-from freightstats.plans import analyses, estimation, reports
+from freightstats.plans import analyses, estimation, reports, workbook
 from freightstats.session import run_folder
 from freightstats.sources import staging
 from freightstats.sources.tables import read_shipments, read_table
@@ -402,3 +402,8 @@ def predict_missing_routed_distance(spark: SparkSession, folder: str) -> DataFra
 
 def area_commodity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_areas(current(spark, folder))
+
+
+def shipment_workbook(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All 24 published reports from one load, each written as its own table."""
+    return workbook.run_workbook(spark, folder, target or run_folder(spark, "workbook"))

@@ -12,33 +12,28 @@ computed over the *current* rows:
 Plan shape, chosen for very large inputs:
 
 1. ``dropDuplicates`` first. Its partial aggregate collapses copies inside
-   each map task, so a file landed many times cannot pile up in one reducer.
-2. The latest landing time per id is a partial+final ``max`` aggregate
-   (map-side combined, one small row per id).
-3. A left-semi join on ``shipmt_id`` keeps the rows at that time. The join is
-   keyed on the id alone; ``loaded_at >= latest`` is equivalent to equality
-   because nothing lands after the maximum, and it keeps the join's hash
-   partitioning identical to the aggregate's, so only the fact side moves.
-   Adaptive execution may split a hot id's partition (skew join).
-4. NULL ids never enter the join, so they cannot collect in one task.
+   each map task, so a file landed many times (one group of copies may be a
+   large share of all rows) never piles up in one reducer.
+2. The latest landing time per id is a window ``max`` over the de-duplicated
+   rows, partitioned by ``shipmt_id``. A window is not pushed below the
+   de-duplication (a semi join against a per-id aggregate would be, and its
+   shuffle would then carry every copy). After step 1 an id holds only its
+   distinct versions, which the landing process bounds.
+3. NULL ids never enter the window, so they cannot collect in one task;
+   their branch is only de-duplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_versions(rows: DataFrame, id_col: str = "shipmt_id", at_col: str = "loaded_at") -> DataFrame:
     """Rows of ``rows`` (non-NULL ids only) that carry their id's latest ``at_col``."""
     keyed = rows.where(F.col(id_col).isNotNull())
-    latest = keyed.groupBy(id_col).agg(F.max(at_col).alias("_latest_at"))
-    latest = latest.withColumnRenamed(id_col, "_latest_id")
-    return keyed.join(
-        latest,
-        (keyed[id_col] == latest["_latest_id"]) & (keyed[at_col] >= latest["_latest_at"]),
-        "left_semi",
-    )
+    latest = F.max(at_col).over(Window.partitionBy(id_col))
+    return keyed.withColumn("_latest_at", latest).where(F.col(at_col) == F.col("_latest_at")).drop("_latest_at")
 
 
 def current_rows(shipments: DataFrame) -> DataFrame:
