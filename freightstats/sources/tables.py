@@ -62,10 +62,17 @@ def load_dataset(spark: SparkSession, folder: str) -> Dataset:
         industry_codes=read_table(spark, folder, "industry_codes"),
         commodity_codes=read_table(spark, folder, "commodity_codes"),
         state_codes=read_table(spark, folder, "state_codes"),
-        calibration_margins=read_table(spark, folder, "calibration_margins"),
+        calibration_margins=_optional(spark, folder, "calibration_margins"),
     )
 
 
+def _optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    from freightstats.sources.staging import path_exists
+
+    path = table_path(folder, name)
+    return read_table(spark, folder, name) if path_exists(spark, path) else None
+
+
 def register_views(dataset: Dataset, prefix: str = "") -> list[str]:
     """Name the tables as temporary views so that SQL can query them."""
     names = []
