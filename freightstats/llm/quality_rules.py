@@ -140,7 +140,7 @@ RULES = BASE_RULES + (
 
 
 def measured_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 2000) -> list[tuple[Rule, float, float]]:
-    """Each rule with its seconds and its share of rejected texts, on at most ``sample_rows`` texts."""
+    """Each rule with its seconds and its share of rejected texts, on about ``sample_rows`` texts."""
     rules = tuple(rules)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,7 @@ def measured_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "
                 rows.append((k, time.perf_counter() - began, rejected, batch.num_rows))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["rule", "seconds", "rejected", "texts"])
 
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows)
+    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=11)
     found = sample.mapInArrow(measure, "rule long, seconds double, rejected long, texts long")
     sums = {r["rule"]: r for r in found.groupBy("rule").agg(*(F.sum(c).alias(c) for c in ("seconds", "rejected", "texts"))).collect()}
     return [(rule, sums[k]["seconds"], sums[k]["rejected"] / sums[k]["texts"]) if k in sums else (rule, 0.0, 0.0) for k, rule in enumerate(rules)]

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightstats.llm import byte_bpe, exact_dedup, language_id, mixing, quality_rules
+from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, language_id, mixing, quality_rules
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +48,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return guess.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.rejected")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of documents whose sets of three-word n-grams are at least 90% alike."""
+    return jaccard_join.linked_documents(documents(spark, folder), width=3, percent=90)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of sources weighted 5, 2, 1 in turn takes."""
     found = mixing.repetitions(documents(spark, folder))
