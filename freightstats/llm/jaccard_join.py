@@ -12,6 +12,7 @@ N-grams are compared as 64-bit hashes, and equal sets as one 64-bit hash.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -149,16 +150,24 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
 def _blocks(members: DataFrame, percent: int) -> DataFrame:
     """Deal the sets of each neighbourhood to tasks that compare two blocks each.
 
-    Blocks follow set size, so that blocks whose sizes are too far apart never
-    meet. A neighbourhood of one block needs one task.
+    A small neighbourhood is one block. A larger one is cut by set size, and
+    each size band by a hash into blocks; only blocks of the same or
+    neighbouring bands meet. Counts per band decide this, so no task has to
+    see a whole neighbourhood.
     """
-    order = Window.partitionBy("component").orderBy("n_shingles", "set").rowsBetween(Window.unboundedPreceding, -1)
-    filled = F.sum(F.lit(1.0) / BLOCK_SETS + F.col("n_shingles") / F.lit(float(BLOCK_SHINGLES))).over(order)
-    placed = members.withColumn("block", F.coalesce(F.floor(filled), F.lit(0)))
-    ranges = placed.groupBy("component", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-    later = ranges.select("component", F.col("block").alias("other"), F.col("low").alias("other_low"))
-    meet = (F.col("other") > F.col("block")) & (F.col("other_low") * percent <= F.col("high") * 100)
-    pairs = ranges.join(later, "component").where(meet | (F.col("other") == F.col("block")))
+    load = (F.count("*") / BLOCK_SETS + F.sum("n_shingles") / BLOCK_SHINGLES).alias("load")
+    band = F.floor(F.log("n_shingles") / (1.000001 * math.log(100 / percent)))
+    sized = members.join(members.groupBy("component").agg(load), "component")
+    sized = sized.withColumn("band", F.when(F.col("load") <= 1, 0).otherwise(band)).drop("load")
+    parts = sized.groupBy("component", "band").agg(load).withColumn("parts", F.ceil("load")).drop("load")
+    placed = sized.join(parts, ["component", "band"])
+    placed = placed.withColumn("block", F.struct("band", F.pmod(F.xxhash64("set"), "parts").alias("part"))).drop("band", "parts")
+
+    blocks = parts.select("component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "band")
+    blocks = blocks.select("component", F.struct("band", F.col("part").cast("long").alias("part")).alias("block"))
+    others = blocks.withColumnRenamed("block", "other")
+    near = (F.col("other") >= F.col("block")) & (F.col("other.band") - F.col("block.band") <= 1)
+    pairs = blocks.join(others, "component").where(near)
     sides = pairs.select("component", F.col("block").alias("x"), F.col("other").alias("y"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
     return placed.join(sides, ["component", "block"])
 
@@ -213,3 +222,14 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     return placed.join(smallest, "component", "left").select(
         F.col("key").alias(key), "n_shingles", F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")
     )
+
+
+def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that stay when each component of near-duplicates keeps one.
+
+    Rows are told apart by a hash of key and text, so rows with a NULL or
+    repeated key are judged by their own text; the smallest hash stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("id"), F.col(text).alias("text"))
+    gone = linked_documents(rows, "id", "text", width, percent).where("component_id <> id").select(F.col("id").alias("gone"))
+    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("row.*")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, language_id, mixing, quality_rules
+from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, katz_model, language_id, line_templates, mixing, quality_rules, site_quality
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_rules.judged(documents(spark, folder), measures=measures)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.select("doc_id", *measures, failed.alias("base_failed"), "kept")
+
+
+def site_scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good, from its text and its source and language."""
+    return site_quality.scored_documents(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(documents(spark, folder))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, from a model of six sevenths of them."""
+    docs, held_out = documents(spark, folder), key_remainder("doc_id", 7) == 2
+    found = katz_model.scored_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
