@@ -19,17 +19,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstats.llm.stored import stored
 from freightstats.llm.words import LOWER, as_signed, find_words, hash_spans, mixed, slices, text_bytes
-from freightstats.session import run_folder
 
 #: The hash that stands for the end of a text; it counts as a word.
 END = 1
 MOST_DISCOUNTED = 5
 SLICE_BYTES = 4 << 20
+MOST_PARTS = 1024
 
 
 class Vocabulary(NamedTuple):
@@ -69,7 +71,7 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, per_text
 
 
-def count_words(training: DataFrame, folder: str) -> DataFrame:
+def count_words(training: DataFrame) -> DataFrame:
     """A table of every training token's hash (``word``) and count (``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,15 +79,20 @@ def count_words(training: DataFrame, folder: str) -> DataFrame:
             word, n = np.unique(token_hashes(batch.column("text"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
 
-    counts = training.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts.write.parquet(f"{folder}/words")
-    return training.sparkSession.read.parquet(f"{folder}/words")
+    return stored(training.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
 def number_words(words: DataFrame, most_words: int) -> Vocabulary:
-    """Number the ``most_words`` (at most 65,000) most frequent words and the text's end."""
+    """Number the text's end and the most frequent words, ``most_words`` (at most 65,000) or fewer.
+
+    Words of equal count are numbered together or not at all, so the driver
+    only receives the words above one count.
+    """
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy((F.col("word") == END).desc(), F.desc("n"), "word").limit(min(most_words, 65_000)).collect()
+    down_to = F.sum("words").over(Window.orderBy(F.desc("n")))
+    per_count = words.groupBy("n").agg(F.count("*").alias("words")).withColumn("down_to", down_to)
+    least = per_count.where(F.col("down_to") <= min(most_words, 65_000)).agg(F.min("n")).first()[0]
+    top = words.where((F.col("word") == END) | (F.col("n") >= F.lit(least))).collect()
     found = np.array(sorted(map(tuple, top)) or [(END, 0)], dtype=np.int64)
     return Vocabulary(found[:, 0], found[:, 1], tokens, types)
 
@@ -108,7 +115,7 @@ def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(values)], pa.int32()), pa.array(values))
 
 
-def count_bigrams(training: DataFrame, vocabulary: Broadcast, parts: int, folder: str) -> DataFrame:
+def count_bigrams(training: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
     """A table of bigram counts: a row for each context, with its successors' numbers and counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +135,7 @@ def count_bigrams(training: DataFrame, vocabulary: Broadcast, parts: int, folder
         return pa.table({"part": np.full(len(context), part), "context": context.astype(np.int32), "word": _lists((code & 0xFFFF).astype(np.int32), cuts), "n": _lists(n, cuts)})
 
     found = training.select("text").mapInArrow(count, "part long, code array<int>, n array<int>")
-    found.groupBy("part").applyInArrow(add, "part long, context int, word array<int>, n array<long>").write.parquet(f"{folder}/bigrams")
-    return training.sparkSession.read.parquet(f"{folder}/bigrams")
+    return stored(found.groupBy("part").applyInArrow(add, "part long, context int, word array<int>, n array<long>"), "bigrams")
 
 
 def good_turing(count_of_counts: dict[int, int]) -> np.ndarray:
@@ -162,8 +168,12 @@ def context_probabilities(word: np.ndarray, n: np.ndarray, unigram: np.ndarray,
     return kept / total, (1 - kept.sum() / total) / unseen
 
 
-def _bigram_scores(docs: DataFrame, bigrams: DataFrame, vocabulary: Broadcast, factors: np.ndarray, parts: int) -> DataFrame:
-    """``row`` and ``score``: sums of the log10 probabilities of a document's bigrams, one for each partition it needs."""
+def _bigram_scores(docs: DataFrame, bigrams: DataFrame, vocabulary: Broadcast, factors: np.ndarray, parts: int, shares: int) -> DataFrame:
+    """``row`` and ``score``: the sum of the log10 probabilities of a document's bigrams.
+
+    Documents travel in slices: a row for each slice and partition takes their
+    bigrams there, and a row brings their sums back to the slice.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
@@ -176,11 +186,13 @@ def _bigram_scores(docs: DataFrame, bigrams: DataFrame, vocabulary: Broadcast, f
             names, cuts = np.unique(part, return_index=True)
             groups = np.searchsorted(first, cuts)
             row, length = batch.column("row").to_numpy()[text[first]], np.diff(np.r_[first, len(code)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(names), _lists(row, groups), _lists(length, groups), _lists(code.astype(np.uint32).view(np.int32), cuts)], names=["part", "row", "length", "code"])
+            name = xxhash.xxh3_64_intdigest(row.tobytes()) >> 1
+            own = pa.array(np.full(len(names), name)), pa.array(np.full(len(names), name % shares))
+            yield pa.RecordBatch.from_arrays([*own, pa.array(names), _lists(row, groups), _lists(length, groups), _lists(code.astype(np.uint32).view(np.int32), cuts)], names=["slice", "share", "part", "row", "length", "code"])
 
     def score(events: pa.Table, model: pa.Table) -> pa.Table:
         if not events.num_rows:
-            return pa.table({"row": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return sums.empty_table()
         unigram = vocabulary.value.probabilities
         backoff, known, log_p = np.ones(len(unigram) + 1), [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
         for context, word, n in zip(*(model.column(c) for c in ("context", "word", "n"))):
@@ -191,20 +203,27 @@ def _bigram_scores(docs: DataFrame, bigrams: DataFrame, vocabulary: Broadcast, f
         known, log_p = np.concatenate(known), np.concatenate(log_p)
         order = np.argsort(known)
         known, log_p = np.r_[known[order], -1], np.r_[log_p[order], 0.0]
-        rows, sums = [], []
-        for row, length, code in zip(*(events.column(c) for c in ("row", "length", "code"))):
+        found = []
+        for length, code in zip(*(events.column(c) for c in ("length", "code"))):
             code = code.values.to_numpy().view(np.uint32).astype(np.int64)
             at = np.searchsorted(known[:-1], code)
             p = log_p[at]
             new = known[at] != code
             p[new] = np.log10(backoff[code[new] >> 16] * unigram[code[new] & 0xFFFF])
             length = length.values.to_numpy()
-            rows.append(row.values.to_numpy())
-            sums.append(np.add.reduceat(p, np.cumsum(length) - length))
-        return pa.table({"row": np.concatenate(rows), "score": np.concatenate(sums)})
+            found.append(np.add.reduceat(p, np.cumsum(length) - length))
+        return pa.table([events.column("slice"), events.column("row"), pa.array(found, pa.list_(pa.float64()))], schema=sums)
+
+    def add(group: pa.Table) -> pa.Table:
+        row, score = (np.concatenate([c.flatten().to_numpy() for c in group.column(name).chunks]) for name in ("row", "score"))
+        row, at = np.unique(row, return_inverse=True)
+        return pa.table({"row": row, "score": np.bincount(at, weights=score)})
 
-    events = docs.mapInArrow(send, "part long, row array<long>, length array<int>, code array<int>")
-    return events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, "row long, score double")
+    sums = pa.schema({"slice": pa.int64(), "row": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
+    events = docs.mapInArrow(send, "slice long, share long, part long, row array<long>, length array<int>, code array<int>")
+    model = bigrams.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<long>")))
+    by_slice = events.groupBy("part", "share").cogroup(model.groupBy("part", "share")).applyInArrow(score, "slice long, row array<long>, score array<double>")
+    return by_slice.groupBy("slice").applyInArrow(add, "row long, score double")
 
 
 def _word_counts(docs: DataFrame, words: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -234,7 +253,7 @@ def _word_counts(docs: DataFrame, words: DataFrame, vocabulary: Broadcast) -> Da
 
 
 def scored_texts(
-    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", most_words: int = 60_000, part_tokens: int = 8_000_000
+    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", most_words: int = 60_000, part_tokens: int = 4_000_000
 ) -> DataFrame:
     """The log10 probability of every whole text under a model of the texts in ``training``.
 
@@ -247,20 +266,21 @@ def scored_texts(
 
     The tables of word and bigram counts are written to the session's shared folder.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "katz")
     training = training.select(F.col(text).alias("text"))
-    words = count_words(training, folder)
+    words = count_words(training)
     numbered = number_words(words, most_words)
-    vocabulary = spark.sparkContext.broadcast(numbered)
-    parts = 1 + numbered.tokens // part_tokens
-    bigrams = count_bigrams(training, vocabulary, parts, folder)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(numbered)
+    # The model stops growing once all numbered words have met; from then on more tasks share each partition of it.
+    parts = min(1 + numbered.tokens // part_tokens, MOST_PARTS)
+    shares = 1 + numbered.tokens // (part_tokens * MOST_PARTS)
+    bigrams = count_bigrams(training, vocabulary, parts)
     counts = bigrams.select(F.explode("n").alias("n")).where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
     factors = good_turing({r["n"]: r["count"] for r in counts})
 
     # Rows are told apart by a hash of key and text; equal rows share their sums.
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
     texts = rows.select("row", "text")
-    scores = _bigram_scores(texts, bigrams, vocabulary, factors, parts).groupBy("row").agg(F.sum("score").alias("score"))
+    scores = _bigram_scores(texts, bigrams, vocabulary, factors, parts, shares).groupBy("row").agg(F.sum("score").alias("score"))
     sums = _word_counts(texts, words, vocabulary).join(scores, "row")
     n_tokens = F.col("n_tokens") / F.col("copies")
     base = (F.col("log_n") + F.col("log_others")) / F.col("copies") - n_tokens * float(np.log10(numbered.tokens + numbered.types + 1))
