@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightstats.llm.components import connected_components
+from freightstats.llm.stored import stored
 from freightstats.llm.words import LOWER, as_signed, chained, find_words, hash_spans, mixed, slices, text_bytes
-from freightstats.session import run_folder
 
 #: A block of sets that are compared in one task holds about so many sets or n-grams.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 19
@@ -92,25 +92,31 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _signed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``key``, ``n_shingles``, ``set`` (hash; NULL when empty) and ``signatures`` of each document.
+def _hashed_sets(rows: DataFrame, width: int) -> DataFrame:
+    """``key``, ``n_shingles`` and ``set`` (its hash; NULL when empty) of each document."""
 
-    Of equal sets that a task meets close together, only the first carries signatures.
-    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(batch.column("text"), width)
+            sizes, hashes = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), sizes, hashes], names=["key", "n_shingles", "set"])
+
+    out = T.StructType([rows.schema["key"], T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType())])
+    return rows.mapInArrow(name, out)
+
+
+def _signatures(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set`` and ``signature`` for each signature; of equal sets that a task meets close together, only one has any."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets, seen = shingle_sets(batch.column("text"), width), set()
-            hashes = [set_hash(s) for s in sets]
-            found = []
-            for grams, one in zip(sets, hashes):
-                found.append(None if one is None or one in seen else as_signed(signatures(grams, percent)))
-                seen.add(one)
-            sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), sizes, pa.array(hashes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=out.names)
+            found = {set_hash(s): s for s in shingle_sets(batch.column("text"), width) if len(s)}
+            signed = [signatures(s, percent) for s in found.values()]
+            names = np.repeat(np.array(list(found), dtype=np.int64), [len(s) for s in signed])
+            of = as_signed(np.concatenate(signed)) if signed else names
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(of)], names=["set", "signature"])
 
-    out = T.StructType([docs.schema["key"], T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()), T.StructField("signatures", T.ArrayType(T.LongType()))])
-    return docs.mapInArrow(sign, out)
+    return rows.select("text").mapInArrow(sign, "set long, signature long")
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -201,23 +207,19 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
     Tables between the steps are written to the session's shared folder.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "similar-texts")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    _signed_sets(rows, width, percent).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    sets = stored(_hashed_sets(rows, width), "sets")
 
-    shared = sets.select("set", F.explode("signatures").alias("signature"))
     hub = F.min("set").over(Window.partitionBy("signature"))
-    near = shared.select(F.col("set").alias("a"), hub.alias("b")).where("a <> b").distinct()
+    near = _signatures(rows, width, percent).select(F.col("set").alias("a"), hub.alias("b")).where("a <> b").distinct()
     members = connected_components(near).withColumnRenamed("node", "set")
-    signed = sets.where("signatures IS NOT NULL").groupBy("set", "n_shingles").agg(F.min("key").alias("key"))
-    members = members.join(signed, "set")
+    one_each = sets.groupBy("set", "n_shingles").agg(F.min("key").alias("key"))
+    members = stored(members.join(one_each, "set"), "neighbours")
 
     texts = rows.withColumnRenamed("key", "_key").join(members.select("set", "key"), F.col("_key").eqNullSafe(F.col("key"))).select("set", "text")
-    _links(_blocks(members.drop("key"), percent).join(texts, "set"), width, percent).write.parquet(f"{folder}/links")
-    found = connected_components(spark.read.parquet(f"{folder}/links"))
+    found = connected_components(_links(_blocks(members.drop("key"), percent).join(texts, "set"), width, percent))
 
-    placed = sets.drop("signatures").join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    placed = sets.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
         F.col("key").alias(key), "n_shingles", F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")
@@ -232,4 +234,4 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("id"), F.col(text).alias("text"))
     gone = linked_documents(rows, "id", "text", width, percent).where("component_id <> id").select(F.col("id").alias("gone"))
-    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("row.*")
+    return rows.join(stored(gone, "similar"), F.col("id") == F.col("gone"), "left_anti").select("row.*")

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from freightstats.llm.stored import stored
 from freightstats.llm.words import as_signed, chained, find_words, hash_spans, mixed, slices, text_bytes
-from freightstats.session import run_folder
 
 DIGITS = np.isin(np.arange(256), list(b"0123456789"))
 FIELD = np.uint64(0x2A)
@@ -91,9 +91,7 @@ def recurring_lines(
     leaves = _leaves(rows, depth, least_tokens)
     common = leaves.groupBy("leaf").count().where(F.col("count") >= least_docs).select("leaf")
     wanted = leaves.join(common, "leaf").groupBy(F.col("key").alias("_key")).agg(F.collect_set("leaf").alias("leaves"))
-    folder = run_folder(docs.sparkSession, "line-templates")
-    _lines(rows.join(wanted, F.col("key").eqNullSafe(F.col("_key"))).drop("_key"), depth).write.parquet(folder)
-    lines = docs.sparkSession.read.parquet(folder)
+    lines = stored(_lines(rows.join(wanted, F.col("key").eqNullSafe(F.col("_key"))).drop("_key"), depth), "lines")
 
     places = lines.select("key", "line", "leaf", F.posexplode("tokens").alias("place", "token"))
     constant = places.groupBy("leaf", "place", "token").agg((F.count("*") >= least_docs).alias("constant")).where("constant")
