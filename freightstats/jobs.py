@@ -20,7 +20,8 @@ from freightstats.operators.lookups import enrich
 from freightstats.plans import analyses, estimation, reports, workbook
 from freightstats.session import run_folder
 from freightstats.sources import staging
-from freightstats.sources.tables import read_shipments, read_table
+from freightstats.sources.csv import read_code_csv, read_shipments_csv
+from freightstats.sources.tables import load_dataset, read_shipments, read_table, register_views, table_path
 
 # Moment at which the as-of mode totals are taken by default.
 AS_OF = dt.datetime(2013, 1, 31, tzinfo=dt.timezone.utc)
@@ -289,7 +290,7 @@ def revision_impact_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_shipments_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.describe_schema(read_shipments(spark, folder))
+    return analyses.describe_schema(spark.read.parquet(table_path(folder, "shipments")))
 
 
 def enrich_shipments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -407,3 +408,40 @@ def area_commodity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def shipment_workbook(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """All 24 published reports from one load, each written as its own table."""
     return workbook.run_workbook(spark, folder, target or run_folder(spark, "workbook"))
+
+
+def ton_miles_error_by_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.ton_miles_error_by_commodity(current_rows(read_shipments(spark, folder)))
+
+
+DEFAULT_STATEMENT = """
+SELECT a.ma_type, i.description AS industry_name, COUNT(*) AS n_rows,
+       SUM(s.wgt_factor * s.shipmt_value) AS total_value
+FROM Current_Shipments s
+JOIN AREA_CODES a ON s.orig_cfs_area = a.cfs_area
+JOIN industry_codes i ON s.naics = i.naics
+GROUP BY a.ma_type, i.description
+"""
+
+
+def sql_over_views(spark: SparkSession, folder: str, statement: str = DEFAULT_STATEMENT) -> DataFrame:
+    """Any SELECT over the folder's tables by name, and over ``current_shipments``."""
+    dataset = load_dataset(spark, folder)
+    register_views(dataset)
+    current_rows(dataset.shipments).createOrReplaceTempView("current_shipments")
+    return spark.sql(statement)
+
+
+def reports_from_files(spark: SparkSession, files: dict[str, str], target: str | None = None) -> DataFrame:
+    """Load the survey's CSV files, stage them as Parquet and report by mode, commodity and origin state.
+
+    ``files`` maps ``shipments``, ``mode_codes``, ``commodity_codes`` and
+    ``state_codes`` to paths. Tables are staged in ``target``, or in a new folder
+    under the session's checkpoint folder.
+    """
+    target = target or run_folder(spark, "survey-files")
+    for name, path in files.items():
+        table = read_shipments_csv(spark, path) if name == "shipments" else read_code_csv(spark, path, name)
+        table.write.parquet(table_path(target, name))
+    codes = {name: read_table(spark, target, name) for name in files if name != "shipments"}
+    return analyses.labelled_reports(read_shipments(spark, target), codes)

@@ -19,8 +19,8 @@ Plan shape, chosen for very large inputs:
    de-duplication (a semi join against a per-id aggregate would be, and its
    shuffle would then carry every copy). After step 1 an id holds only its
    distinct versions, which the landing process bounds.
-3. NULL ids never enter the window, so they cannot collect in one task;
-   their branch is only de-duplicated.
+3. Rows with a NULL id share the window's plan, so the table is scanned once,
+   but are spread over tasks by a hash of the row instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -29,19 +29,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(rows: DataFrame, id_col: str = "shipmt_id", at_col: str = "loaded_at") -> DataFrame:
-    """Rows of ``rows`` (non-NULL ids only) that carry their id's latest ``at_col``."""
-    keyed = rows.where(F.col(id_col).isNotNull())
-    latest = F.max(at_col).over(Window.partitionBy(id_col))
-    return keyed.withColumn("_latest_at", latest).where(F.col(at_col) == F.col("_latest_at")).drop("_latest_at")
-
-
 def current_rows(shipments: DataFrame) -> DataFrame:
-    """Exact repeats once; per non-NULL shipmt_id only its latest landing."""
+    """Exact repeats once; per non-NULL shipmt_id only its latest landing.
+
+    A NULL landing time is earlier than any other; an id that has no other
+    keeps its rows.
+    """
     distinct = shipments.dropDuplicates()
-    keyed = latest_versions(distinct)
-    unkeyed = distinct.where(F.col("shipmt_id").isNull())
-    return keyed.unionByName(unkeyed)
+    unkeyed = F.col("shipmt_id").isNull()
+    spread = F.when(unkeyed, F.xxhash64(*distinct.columns))
+    latest = F.max("loaded_at").over(Window.partitionBy("shipmt_id", spread))
+    ranked = distinct.withColumn("_latest_at", latest)
+    return ranked.where(unkeyed | F.col("loaded_at").eqNullSafe(F.col("_latest_at"))).drop("_latest_at")
 
 
 def current_as_of(shipments: DataFrame, as_of) -> DataFrame:

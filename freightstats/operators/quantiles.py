@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstats.session import run_folder
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -35,19 +36,22 @@ def cumulative_weight(
     w = F.col(weight) if isinstance(weight, str) else weight
     cells = rows.groupBy(*by, value).agg(F.sum(w).alias("_w"))
     n = _partitions(rows, partitions)
-    ranged = cells.repartitionByRange(n, *by, value).withColumn("_part", F.spark_partition_id())
+    # Written once and read twice: both uses must see the same partition numbers.
+    folder = run_folder(rows.sparkSession, "quantile-cells")
+    cells.repartitionByRange(n, *by, value).withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    ranged = rows.sparkSession.read.parquet(folder)
     totals = ranged.groupBy("_part", *by).agg(F.sum("_w").alias("_part_w"))
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_part",
-        *by,
+        F.col("_part").alias("_of__part"),
+        *(F.col(c).alias(f"_of_{c}") for c in by),
         F.coalesce(F.sum("_part_w").over(earlier), F.lit(0.0)).alias("_offset"),
         F.sum("_part_w").over(group).alias("_total"),
     )
     # The offsets hold one row per (range partition, group); adaptive execution
     # sees their real size at run time and broadcasts them.
-    with_offset = ranged.join(offsets, ["_part", *by])
+    with_offset = ranged.join(offsets, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ("_part", *by)])
     running = Window.partitionBy("_part", *by).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightstats.functions.error_models import error_columns
+from freightstats.functions.error_models import TON_MILES, error_columns
 from freightstats.functions.measures import (
     SUMMARY_COLUMNS,
     finish_summary,
@@ -95,6 +95,14 @@ def ton_miles_by_mode(current: DataFrame) -> DataFrame:
     ).orderBy("mode")
 
 
+def ton_miles_error_by_commodity(current: DataFrame) -> DataFrame:
+    """Ton-miles per commodity code as stored, with their modelled cv (percent) and standard error."""
+    ton_miles = F.sum(F.col("wgt_factor") * (F.col("shipmt_wght") / 2000) * F.col("shipmt_dist_routed"))
+    cells = current.groupBy("sctg").agg(F.count("shipmt_id").alias("n_records"), ton_miles.alias("ton_miles"))
+    with_cv = cells.withColumn("cv_ton_miles", TON_MILES.cv(F.col("n_records")))
+    return with_cv.withColumn("se_ton_miles", F.col("ton_miles") * F.col("cv_ton_miles") / 100).orderBy("sctg")
+
+
 def mode_estimates_with_error(current: DataFrame) -> DataFrame:
     """Each mode estimate with its modelled cv (percent) and standard error."""
     cells = finish_summary(current.groupBy("mode").agg(*summary_parts(), *_ton_mile_parts()))
@@ -552,3 +560,31 @@ def describe_schema(table: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         rows, "column_name string, position int, data_type string, nullable boolean"
     )
+
+
+def labelled_reports(shipments: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
+    """The mode, commodity and origin reports in one table; every row of ``shipments`` counts.
+
+    ``codes`` has ``mode_codes``, ``commodity_codes`` and ``state_codes``. Codes
+    are reported as stored, with a NULL label where the code table has none.
+    """
+    weight = F.col("wgt_factor")
+    measures = [
+        F.count("shipmt_id").alias("n_records"),
+        F.sum(weight * F.col("shipmt_value")).alias("total_value"),
+        (F.sum(weight * F.col("shipmt_wght")) / 2000).alias("total_tons"),
+        F.try_divide(F.sum(weight * F.col("shipmt_dist_routed")), F.sum(weight)).alias("avg_miles"),
+    ]
+    out = None
+    for report, column, table, code, label in (
+        ("mode", "mode", "mode_codes", "mode_code", "description"),
+        ("commodity", "sctg", "commodity_codes", "sctg", "description"),
+        ("origin", "orig_state", "state_codes", "code", "state"),
+    ):
+        cells = shipments.groupBy(F.col(column).cast("string").alias("code")).agg(*measures)
+        labels = codes[table].select(F.col(code).alias("_code"), F.col(label).alias("label"))
+        one = cells.join(labels, F.col("code").try_cast("int") == F.col("_code"), "left").select(
+            F.lit(report).alias("report"), "code", "label", "n_records", "total_value", "total_tons", "avg_miles"
+        )
+        out = one if out is None else out.unionByName(one)
+    return out.orderBy("report", "code")

@@ -3,75 +3,56 @@
 The public microdata ships as one CSV-like text file of shipments and five
 code table CSVs (UTF-8 with a byte-order mark, CRLF line ends, quoted
 labels that keep doubled and trailing blanks and may contain commas).
-Readers pass explicit schemas; schema inference is available for unknown
-files but costs a full extra pass.
+Columns are found by their header, whatever their order, letter case or
+underscores, and cast to fixed types; no inference pass runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from freightstats import schemas
 from freightstats.sources.tables import Dataset, table_path
 
 
-def _csv(spark: SparkSession, schema=None):
-    reader = (
-        spark.read.option("header", True)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", False)
-    )
-    if schema is None:
-        return reader.option("inferSchema", True)
-    return reader.schema(schema)
+def _plain(header: str) -> str:
+    return header.strip("\ufeff ").replace("_", "").lower()
 
 
-def read_shipments_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """The shipment file (any extension) with the fixed twenty survey columns.
+def _read(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
+    """The file's text columns under the names and types of ``fields``, and its ``_metadata``."""
+    lines = spark.read.csv(path, header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    found = {_plain(c): c for c in lines.columns}
+    missing = [f.name for f in fields if _plain(f.name) not in found]
+    if missing:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    return lines.select(*(F.col(f"`{found[_plain(f.name)]}`").cast(f.dataType).alias(f.name) for f in fields), "_metadata")
 
-    Landing columns (``src_file``, ``loaded_at``) are not in the published
-    file; they are NULL here.
-    """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StructType
-
-    survey = StructType(schemas.SURVEY_FIELDS)
-    df = _csv(spark, None if infer else survey).csv(path)
-    df = df.toDF(*[c.lower() for c in df.columns])
-    return df.withColumn("src_file", F.lit(None).cast("string")).withColumn(
-        "loaded_at", F.lit(None).cast("timestamp")
-    )
 
+def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The shipment file (any extension) with the twenty survey columns.
 
-# Published header -> our column name, per code table.
-CODE_CSV_HEADERS = {
-    "area_codes": ["MACode", "StateCode", "CFSArea", "MAType", "Description"],
-    "mode_codes": ["ModeCode", "Description"],
-    "industry_codes": ["NAICS", "Description"],
-    "commodity_codes": ["SCTG", "Description"],
-    "state_codes": ["Code", "State"],
-}
-_AREA_ORDER = ["ma_code", "state_code", "cfs_area", "ma_type", "description"]
+    The published file does not say where and when it landed, so ``src_file``
+    and ``loaded_at`` are the file's own path and modification time.
+    """
+    rows = _read(spark, path, schemas.SURVEY_FIELDS)
+    landed = {"src_file": F.col("_metadata.file_path"), "loaded_at": F.col("_metadata.file_modification_time")}
+    return rows.withColumns(landed).drop("_metadata")
 
 
 def read_code_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One published code table CSV, renamed and typed like the staged table."""
-    from pyspark.sql.types import StructField, StructType
-
-    schema = schemas.CODE_TABLES[name][0]
-    if name == "area_codes":
-        by_name = {f.name: f for f in schema.fields}
-        file_schema = StructType([StructField(c, by_name[c].dataType) for c in _AREA_ORDER])
-        return _csv(spark, file_schema).csv(path).select(*schema.fieldNames())
-    return _csv(spark, schema).csv(path)
+    return _read(spark, path, schemas.CODE_TABLES[name][0].fields).drop("_metadata")
 
 
 def stage_dataset(dataset: Dataset, target: str, partition_by: dict[str, list[str]] | None = None) -> None:
     """Land every table of a dataset as Parquet under ``target`` (one folder per table)."""
     partition_by = partition_by or {}
-    for name in ("shipments", "area_codes", "mode_codes", "industry_codes", "commodity_codes", "state_codes"):
+    for name in schemas.TABLE_SCHEMAS:
+        if getattr(dataset, name) is None:
+            continue
         writer = getattr(dataset, name).write.mode("overwrite")
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
