@@ -113,7 +113,7 @@ def shrunk_shares(labelled: DataFrame, levels: tuple[str, ...]) -> tuple[float,
 
 def scored_documents(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-    levels: tuple[str, ...] = ("source", "lang"), least_score: float = 0.5,
+    levels: tuple[str, ...] = ("source", "lang"), least_score: float = 0.5, most_fitted: int = 20_000,
 ) -> DataFrame:
     """The probability that each document is good.
 
@@ -123,14 +123,19 @@ def scored_documents(
     ``evidence`` (log-likelihood ratio of the text), ``score`` and ``kept``.
     NULL is a site of its own; a site without labels takes the level above. A
     NULL text is an empty one. Without labels every score follows the prior 1/2.
+
+    The classifier is fitted on about ``most_fitted`` labelled texts, chosen by
+    a hash of the key; the shares of the sites count all labels.
     """
     spark = docs.sparkSession
     marked = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg((F.max(label) > 0).alias("good"))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *levels)
-    labelled = rows.join(marked, F.col("key") == F.col("_key")).drop("_key")
-    half = F.pmod(F.xxhash64("key"), F.lit(2))
-    weights = spark.sparkContext.broadcast(fit_weights(labelled.where(half == 0).select("text", "good")))
-    ratios = F.array(*map(F.lit, fit_calibration(labelled.where(half == 1), weights)))
+    labelled = rows.drop("text").join(marked, F.col("key") == F.col("_key"))
+    chosen = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) < F.lit(int(min(1.0, most_fitted / max(marked.count(), 1)) * (1 << 30)))
+    fitted = rows.select("key", "text").join(F.broadcast(marked.where(chosen)), F.col("key") == F.col("_key"))
+    half = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(2))
+    weights = spark.sparkContext.broadcast(fit_weights(fitted.where(half == 0).select("text", "good")))
+    ratios = F.array(*map(F.lit, fit_calibration(fitted.where(half == 1), weights)))
 
     overall, sites = shrunk_shares(labelled, levels)
     found = rows.select("key", *levels, F.element_at(ratios, _bin(evidence(F.col("text"), weights)) + 1).alias("evidence"))
