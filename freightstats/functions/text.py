@@ -22,9 +22,13 @@ def commodity_number(column: str = "sctg") -> Column:
 
 
 def whole_number_text(column: str | Column) -> Column:
-    """Publication text: rounded half to even, thousands separated by commas."""
+    """Publication text: rounded half to even, thousands separated by commas.
+
+    Sums differ in their last bits with the order of their terms, which would
+    decide about exact halves; rounding to four decimals first takes that away.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    return F.format_number(col.cast("double"), 0)
+    return F.format_number(F.round(col.cast("double"), 4), 0)
 
 
 def two_decimals_text(column: str | Column) -> Column:
