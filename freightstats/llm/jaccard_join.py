@@ -2,10 +2,13 @@
 
 Candidates come from PartEnum signatures. Sets are banded by size; within a
 band, two sets that are similar enough differ in at most k n-grams. The hash
-space of n-grams is divided into k + 2 partitions, so at least two of them hold
-the same n-grams in both sets, and hashing each partition gives the sets a
-common signature. Sets that share signatures, directly or through others, form
-a neighbourhood; every pair within it is then compared exactly.
+space of n-grams is divided into more than k partitions, so both sets hold the
+same n-grams in all but k of them, and hashing partitions gives the sets common
+signatures. Each set keeps its k + 1 partitions with the rarest contents: one of
+them is still common to both, and passages that many documents share bring
+together only documents that hold little else. Sets that share signatures,
+directly or through others, form a neighbourhood; every pair within it is then
+compared exactly.
 
 N-grams are compared as 64-bit hashes, and equal sets as one 64-bit hash.
 """
@@ -30,6 +33,14 @@ from freightstats.llm.words import LOWER, as_signed, chained, find_words, hash_s
 #: A block of sets that are compared in one task holds about so many sets or n-grams.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 19
 
+#: N-grams are counted by so many buckets of their hashes.
+BUCKETS = 1 << 20
+
+#: Partitions for each n-gram in which similar sets may differ.
+PARTS_PER_DIFFERENCE = 3
+
+_EMPTY = np.iinfo(np.int64).max
+
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct n-grams of ``width`` words as sorted hashes.
@@ -70,26 +81,52 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(out)
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
+def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
+    """How often n-grams of each bucket occur in ``rows``; 0 for buckets that are not common.
+
+    Each task counts the n-grams of its texts by ``BUCKETS`` buckets and
+    reports those with over twice its average, so the table stays small at any
+    input size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in slices(batches, "text"):
+            grams = np.concatenate(shingle_sets(batch.column("text"), width))
+            total += np.bincount(bucket(grams), minlength=BUCKETS)
+        common = np.flatnonzero(total > 2 + 2 * total.mean())
+        yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(total[common])], names=["bucket", "seen"])
+
+    found = rows.select("text").mapInArrow(count, "bucket long, seen long").groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("seen").to_numpy()
+    return counts
+
+
+def bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def signatures(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     """PartEnum signatures of a sorted set: if two sets' similarity reaches ``percent``, they share one.
 
-    A partition without n-grams says little, so it gives no signature unless
-    the set has two of them or more: only then could empty partitions be all
-    that two similar sets have in common.
+    Similar sets differ in at most ``differ`` partitions. So when all sets rank
+    their partitions by one order of contents, the first ``differ`` + 1 of one
+    set and of the other have a partition in common. The order puts contents
+    with a rare n-gram first and empty partitions last.
     """
-    if not len(grams):
-        return grams
-    sums, out = np.r_[np.uint64(0), np.cumsum(mixed(grams))], []
-    band = int(np.searchsorted(size_bands(percent), len(grams)))
-    for join_band in (band, band + 1):
-        differ = 2 * int(size_bands(percent)[join_band]) * (100 - percent) // (100 + percent)
-        parts = differ + 2 if differ else 1
+    out, size, band = [], len(grams), int(np.searchsorted(size_bands(percent), len(grams)))
+    sums, seen = np.r_[np.uint64(0), np.cumsum(mixed(grams))], np.r_[counts[bucket(grams)], _EMPTY]
+    for join_band in (band, band + 1) if size else ():
+        largest = int(size_bands(percent)[join_band])
+        parts = PARTS_PER_DIFFERENCE * (2 * largest * (100 - percent) // (100 + percent)) + 1
+        differ = (size + min(largest, size * 100 // percent)) * (100 - percent) // (100 + percent)
         edges = np.searchsorted(grams, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
-        edges = np.r_[0, edges, len(grams)]
+        edges = np.r_[0, edges, size]
         found = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(join_band << 40)))
-        filled = np.diff(edges) > 0
-        out.append(found if parts - filled.sum() >= 2 else found[filled])
-    return np.concatenate(out)
+        rarest = np.where(np.diff(edges) > 0, np.minimum.reduceat(seen, edges[:-1]), _EMPTY)
+        out.append(found[np.lexsort((found, rarest))[: differ + 1]])
+    return np.concatenate(out) if out else grams
 
 
 def _hashed_sets(rows: DataFrame, width: int) -> DataFrame:
@@ -107,11 +144,12 @@ def _hashed_sets(rows: DataFrame, width: int) -> DataFrame:
 
 def _signatures(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """``set`` and ``signature`` for each signature; of equal sets that a task meets close together, only one has any."""
+    counts = rows.sparkSession.sparkContext.broadcast(bucket_counts(rows, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = {set_hash(s): s for s in shingle_sets(batch.column("text"), width) if len(s)}
-            signed = [signatures(s, percent) for s in found.values()]
+            signed = [signatures(s, percent, counts.value) for s in found.values()]
             names = np.repeat(np.array(list(found), dtype=np.int64), [len(s) for s in signed])
             of = as_signed(np.concatenate(signed)) if signed else names
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(of)], names=["set", "signature"])

@@ -63,13 +63,14 @@ def test_a_neighbourhood_of_many_blocks_loses_no_link(spark, monkeypatch):
 
 def test_similar_sets_always_share_a_signature():
     draw = np.random.default_rng(5)
+    counts = draw.integers(0, 9, jaccard_join.BUCKETS)
     for _ in range(400):
         size = int(draw.choice([1, 5, 10, 11, 19, 40, 150, 900]))
         one = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
         other = np.unique(np.r_[one[draw.random(len(one)) > 0.05], draw.integers(0, 1 << 63, size // 20, dtype=np.uint64)])
         common = len(np.intersect1d(one, other))
         if 100 * common >= 90 * (len(one) + len(other) - common):
-            assert np.intersect1d(jaccard_join.signatures(one, 90), jaccard_join.signatures(other, 90)).size
+            assert np.intersect1d(jaccard_join.signatures(one, 90, counts), jaccard_join.signatures(other, 90, counts)).size
 
 
 def test_repeated_keys_null_keys_and_extra_columns(spark):
