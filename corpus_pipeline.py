@@ -11,23 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, language_id, mixing
-from freightstats.llm.queries import documents, rank_file
+from freightstats.llm.queries import bound_batches, documents, rank_file
 from freightstats.session import run_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
+    bound_batches(spark)
     guess = language_id.guessed(F.col("text"), language_id.fit_dictionaries(docs))
     return docs.where(~guess["rejected"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    bound_batches(spark)
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word passages."""
+    bound_batches(spark)
     return jaccard_join.drop_similar(docs, width=5, percent=80)
 
 
@@ -38,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document of the mix."""
+    bound_batches(spark)
     return byte_bpe.encode(docs, byte_bpe.load_ranks(spark, rank_file()))
 
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, katz_model, language_id, line_templates, mixing, quality_rules, site_quality
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python by megabytes: ten thousand long ones at once can fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
