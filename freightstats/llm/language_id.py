@@ -24,6 +24,9 @@ BLOCK_BYTES = 4096
 LEVEL = 6
 SHORT_BYTES = 512
 
+#: Tables for a dictionary and a block, about 100 kB together.
+TABLES = {"window_log": 17, "hash_log": 17, "chain_log": 17}
+
 GUESS = T.StructType([
     T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType()),
 ])
@@ -65,7 +68,7 @@ def fit_dictionaries(
 @lru_cache(maxsize=4)
 def _compressors(dictionaries: tuple[bytes, ...], thorough: bool) -> list[zstandard.ZstdCompressor]:
     search = {"strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "search_log": 4} if thorough else {}
-    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False, **search)
+    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False, **TABLES, **search)
     out = []
     for content in dictionaries:
         raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
