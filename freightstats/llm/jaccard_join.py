@@ -254,8 +254,10 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     one_each = sets.groupBy("set", "n_shingles").agg(F.min("key").alias("key"))
     members = stored(members.join(one_each, "set"), "neighbours")
 
-    texts = rows.withColumnRenamed("key", "_key").join(members.select("set", "key"), F.col("_key").eqNullSafe(F.col("key"))).select("set", "text")
-    found = connected_components(_links(_blocks(members.drop("key"), percent).join(texts, "set"), width, percent))
+    # Texts join last, so that they travel only once before they meet.
+    placed = _blocks(members, percent).select("key", "set", "component", "x", "y")
+    texts = rows.withColumnRenamed("key", "_key").join(placed, F.col("_key").eqNullSafe(F.col("key"))).drop("_key", "key")
+    found = connected_components(_links(texts, width, percent))
 
     placed = sets.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))
