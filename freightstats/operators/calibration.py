@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstats.operators.lookups import small_table
 from freightstats.session import shared_folder
 
 log = logging.getLogger(__name__)
@@ -74,7 +75,7 @@ def rake(
     # The cell table is bounded by the product of the margin code counts (the
     # margins table lists every code), so one partition holds it and the
     # per-margin window sums run without any shuffle.
-    cells = base.withColumn("_w", F.col("_w0")).coalesce(1).checkpoint()
+    cells = base.withColumn("_w", F.col("_w0")).repartition(1).checkpoint()
     converged, cycles, gap = False, 0, None
     for cycle in range(1, max_cycles + 1):
         for m in MARGINS:
@@ -87,11 +88,12 @@ def rake(
             converged = True
             break
     cells = cells.checkpoint()
-    adjust = cells.select(*MARGINS, (F.col("_w") / F.col("_w0")).alias("_adjust"))
+    adjust = small_table(cells.select(*MARGINS, (F.col("_w") / F.col("_w0")).alias("_adjust")))
     weighted = rows.join(adjust, list(MARGINS), "left")
     calibrated = F.when(
         taking_part & F.col("_adjust").isNotNull(), F.col("wgt_factor") * F.col("_adjust")
     ).otherwise(F.col("wgt_factor"))
     out = weighted.withColumn("calibrated_weight", calibrated).drop("_adjust")
-    log.info("raking %s after %d cycles (largest gap %s)", "converged" if converged else "stopped", cycles, gap)
+    level, met = (logging.INFO, "met") if converged else (logging.WARNING, "not met")
+    log.log(level, "population margins %s after %d cycles (largest gap %s)", met, cycles, gap)
     return RakingResult(out, converged, cycles, gap)

@@ -30,6 +30,18 @@ def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(table) if size <= max_rows else table
 
 
+def small_table(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """An aggregated table, computed once and broadcast when it has at most ``max_rows`` rows.
+
+    Fact rows that join it on a code with few values then stay where they are
+    instead of meeting in one task per code. A larger table is returned as it is.
+    """
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def decode(
     rows: DataFrame,
     codes: DataFrame,

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstats.operators.lookups import small_table
 from freightstats.operators.quantiles import weighted_quantiles
 
 
@@ -64,9 +65,9 @@ def fit_mode_classifier(training: DataFrame) -> tuple[DataFrame, DataFrame, Data
 
 
 def predict_mode(rows: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    by_cell, by_band, by_all = model
+    by_cell, by_band, by_all = map(small_table, model)
     scored = rows.withColumn("_wb", weight_band()).withColumn("_cb", circuity_band())
-    scored = scored.join(by_cell, ["_wb", "_cb"], "left").join(by_band, ["_wb"], "left").crossJoin(by_all)
+    scored = scored.join(by_cell, ["_wb", "_cb"], "left").join(by_band, ["_wb"], "left").join(by_all, F.lit(True), "left")
     pred = F.coalesce("_pred_cell", "_pred_band", "_pred_all")
     return scored.withColumn("predicted_mode", pred).drop("_wb", "_cb", "_pred_cell", "_pred_band", "_pred_all")
 
@@ -98,9 +99,9 @@ def fit_circuity(training: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def predict_routed_miles(rows: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    by_cell, by_mode, by_all = model
+    by_cell, by_mode, by_all = map(small_table, model)
     scored = rows.withColumn("_db", distance_band())
-    scored = scored.join(by_cell, ["mode", "_db"], "left").join(by_mode, ["mode"], "left").crossJoin(by_all)
+    scored = scored.join(by_cell, ["mode", "_db"], "left").join(by_mode, ["mode"], "left").join(by_all, F.lit(True), "left")
     ratio = F.coalesce("_r_cell", "_r_mode", "_r_all")
     miles = F.greatest(F.lit(0.0), F.col("shipmt_dist_gc") * ratio)
     return scored.withColumn("predicted_miles", miles).drop("_db", "_r_cell", "_r_mode", "_r_all")

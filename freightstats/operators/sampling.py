@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstats.operators.lookups import small_table
+
 HASH_SCALE = float(2**63)
 
 
@@ -29,21 +31,21 @@ def stratified_sample(
 ) -> DataFrame:
     """``min(k, N)`` rows per stratum, every subset of that size equally likely.
 
-    Adds ``_stratum_size`` (N) to the sampled rows.
+    ``key_columns`` tell rows apart: rows that agree in all of them would be
+    drawn or skipped together. Rows with a NULL stratum form a stratum. Adds
+    ``_stratum_size`` (N) to the sampled rows.
     """
     keyed = rows.withColumn("_u", uniform_key(key_columns, seed))
-    sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_stratum_size"))
+    sizes = keyed.groupBy(F.col(stratum).alias("_s")).agg(F.count(F.lit(1)).alias("_stratum_size"))
     # Expected survivors: 3k + 50 (or all rows of small strata).
-    threshold = F.least(F.lit(1.0), (F.lit(3.0 * k + 50.0)) / F.col("_stratum_size")).alias("_t")
-    sizes = sizes.select(stratum, "_stratum_size", threshold)
-    # One row per stratum; adaptive execution broadcasts it once its size is known.
-    with_size = keyed.join(sizes, stratum)
-    thinned = with_size.where(F.col("_u") < F.col("_t"))
-    survivors = thinned.groupBy(stratum).agg(F.count(F.lit(1)).alias("_kept"))
-    short = survivors.join(sizes, stratum).where(
-        F.col("_kept") < F.least(F.lit(k), F.col("_stratum_size"))
-    ).select(stratum)
-    full = with_size.join(short, stratum, "left_semi")
-    candidates = thinned.join(short, stratum, "left_anti").unionByName(full)
+    threshold = F.least(F.lit(1.0), F.lit(3.0 * k + 50.0) / F.col("_stratum_size"))
+    sizes = small_table(sizes.withColumn("_t", threshold))
+    thinned = keyed.join(sizes, F.col(stratum).eqNullSafe(F.col("_s"))).where(F.col("_u") < F.col("_t"))
+    kept = thinned.groupBy(F.col("_s").alias("_k")).agg(F.count(F.lit(1)).alias("_kept"))
+    needed = F.least(F.lit(k), F.col("_stratum_size"))
+    short = sizes.join(kept, F.col("_s").eqNullSafe(F.col("_k")), "left").where(F.coalesce("_kept", F.lit(0)) < needed)
+    short = small_table(short.select(F.col("_s"), "_stratum_size", F.lit(2.0).alias("_t")))
+    full = keyed.join(short, F.col(stratum).eqNullSafe(F.col("_s")))
+    enough = thinned.join(short.select(F.col("_s").alias("_k")), F.col("_s").eqNullSafe(F.col("_k")), "left_anti")
     rank = F.row_number().over(Window.partitionBy(stratum).orderBy("_u", *key_columns))
-    return candidates.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank", "_u", "_t")
+    return enough.unionByName(full).withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank", "_u", "_t", "_s")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightstats.functions.error_models import PUBLISHED_LOG_BASE, TON_MILES, TONS, VALUE
 from freightstats.functions.measures import ratio, weighted_miles, weighted_value
+from freightstats.operators.lookups import small_table
 from freightstats.operators.quantiles import weighted_quantiles
 from freightstats.operators.sampling import stratified_sample
 
@@ -37,10 +39,8 @@ def value_outliers_by_commodity(current: DataFrame, factor: float = 100.0) -> Da
     used = current.where(
         F.col("shipmt_value").isNotNull() & (F.col("shipmt_wght") > 0) & F.col("sctg").isNotNull()
     ).withColumn("unit_value", F.col("shipmt_value") / F.col("shipmt_wght"))
-    medians = weighted_quantiles(used, ["sctg"], "unit_value", F.lit(1.0), {"group_median": 0.5}).select(
-        "sctg", "group_median"
-    )
-    flagged = used.join(medians, "sctg").where(
+    medians = weighted_quantiles(used, ["sctg"], "unit_value", F.lit(1.0), {"group_median": 0.5})
+    flagged = used.join(small_table(medians.select("sctg", "group_median")), "sctg").where(
         (F.col("unit_value") > F.lit(factor) * F.col("group_median"))
         | (F.col("unit_value") < F.col("group_median") / F.lit(factor))
     )
@@ -89,7 +89,7 @@ def heavy_hitter_origin_areas(current: DataFrame, share: float = 0.01) -> DataFr
 def stratified_sample_by_mode(current: DataFrame, per_mode: int = 100, seed: int = 7) -> DataFrame:
     """Simple random sample of up to ``per_mode`` shipments per mode with draw-adjusted weights."""
     population = current.where(F.col("shipmt_id").isNotNull() & F.col("wgt_factor").isNotNull())
-    drawn = stratified_sample(population, "mode", per_mode, ["shipmt_id", "loaded_at", "src_file"], seed)
+    drawn = stratified_sample(population, "mode", per_mode, population.columns, seed)
     n = F.col("_stratum_size")
     return drawn.select(
         "shipmt_id",
@@ -104,21 +104,16 @@ def stratified_sample_by_mode(current: DataFrame, per_mode: int = 100, seed: int
 RANDOM_GROUPS = 10
 
 
-def _random_group_totals(rows: DataFrame, by: list[str], measure: Column, groups: int) -> DataFrame:
-    """Per cell: the full total and each random group's total scaled up by ``groups``."""
+def _random_group_sums(measure: Column, groups: int, name: str = "") -> list[Column]:
+    """A measure's full total and each random group's total scaled up by ``groups``."""
     g = F.pmod(F.col("shipmt_id"), F.lit(groups))
-    parts = [F.coalesce(F.sum(measure), F.lit(0.0)).alias("_total")]
-    parts += [
-        (F.lit(float(groups)) * F.coalesce(F.sum(F.when(g == i, measure)), F.lit(0.0))).alias(f"_t{i}")
-        for i in range(groups)
-    ]
-    return rows.where(F.col("shipmt_id").isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"), *parts
-    )
+    parts = [F.coalesce(F.sum(F.when(g == i, measure)), F.lit(0.0)) for i in range(groups)]
+    scaled = [(F.lit(float(groups)) * part).alias(f"{name}_t{i}") for i, part in enumerate(parts)]
+    return [F.coalesce(F.sum(measure), F.lit(0.0)).alias(f"{name}_total"), *scaled]
 
 
-def _random_group_variance(groups: int) -> Column:
-    ts = [F.col(f"_t{i}") for i in range(groups)]
+def _random_group_variance(groups: int, name: str = "") -> Column:
+    ts = [F.col(f"{name}_t{i}") for i in range(groups)]
     mean = sum(ts, F.lit(0.0)) / F.lit(float(groups))
     return sum([(t - mean) * (t - mean) for t in ts], F.lit(0.0)) / F.lit(float(groups * (groups - 1)))
 
@@ -130,7 +125,7 @@ def random_group_variance_by_mode(current: DataFrame, groups: int = RANDOM_GROUP
     scaled by ``groups`` is an estimate of the full total, and their spread
     gives the variance. One aggregate computes all groups at once.
     """
-    cells = _random_group_totals(current, ["mode"], weighted_value(), groups)
+    cells = current.where(F.col("shipmt_id").isNotNull()).groupBy("mode").agg(*_random_group_sums(weighted_value(), groups))
     var = _random_group_variance(groups)
     out = cells.select(
         "mode", F.col("_total").alias("total_value"), F.sqrt(var).alias("se_value")
@@ -195,62 +190,51 @@ def bootstrap_intervals_by_mode(
     ).orderBy("mode")
 
 
-def refit_error_model(current: DataFrame, min_records: int = 30, groups: int = RANDOM_GROUPS) -> DataFrame:
+def refit_error_model(current: DataFrame, groups: int = RANDOM_GROUPS) -> DataFrame:
     """Refit the curves ``log cv = a + b L + c L^2`` (L = log n) from direct estimates.
 
     Domains are all observed (mode, origin state) and (commodity, origin
-    state) cells with at least ``min_records`` records. For each domain the
-    random-group standard error of total value and of total tons gives a
-    direct cv; least squares over the domains (normal equations summed by
-    Spark, a 3x3 solve on nine numbers) gives new coefficients, reported
-    next to the published ones.
+    state) cells. For each domain and measure the random-group standard error
+    of the total gives a direct cv. Least squares over all domains with a cv
+    above zero, each weighted by its number of records, gives new
+    coefficients, reported next to the published ones. One pass over the
+    shipments sums all measures; the driver solves a 3x3 system for each.
     """
     tons = F.col("wgt_factor") * F.col("shipmt_wght") / F.lit(2000.0)
     ton_miles = tons * F.col("shipmt_dist_routed")
     measures = {"value": (weighted_value(), VALUE), "tons": (tons, TONS), "ton_miles": (ton_miles, TON_MILES)}
-    keyed = current.withColumn("_domain_a", F.concat_ws(":", F.lit("mode"), F.col("mode").cast("string")))
-    keyed = keyed.withColumn("_domain_b", F.concat_ws(":", F.lit("sctg"), F.coalesce(F.col("sctg"), F.lit("NULL"))))
+    sums = [part for name, (measure, _) in measures.items() for part in _random_group_sums(measure, groups, name)]
+    domains = [["mode", "orig_state"], ["sctg", "orig_state"]]
+    cells = current.where(F.col("shipmt_id").isNotNull()).groupingSets(domains, "mode", "sctg", "orig_state")
+    points = cells.agg(F.count(F.lit(1)).cast("double").alias("_n"), *sums).select(
+        "_n",
+        F.log(PUBLISHED_LOG_BASE, F.col("_n")).alias("x"),
+        *[
+            F.log(PUBLISHED_LOG_BASE, ratio(F.lit(100.0) * F.sqrt(_random_group_variance(groups, name)), F.col(f"{name}_total"))).alias(name)
+            for name in measures
+        ],
+    )
+    moments = points.agg(
+        *[F.count(name).alias(f"{name}_domains") for name in measures],
+        *[F.sum(F.when(F.col(name).isNotNull(), F.col("_n") * F.pow("x", F.lit(k)))).alias(f"{name}_x{k}") for name in measures for k in range(5)],
+        *[F.sum(F.col("_n") * F.pow("x", F.lit(k)) * F.col(name)).alias(f"{name}_y{k}") for name in measures for k in range(3)],
+    ).first()
     out = []
-    spark = current.sparkSession
-    for name, (measure, published) in measures.items():
-        cells = None
-        for domain in ("_domain_a", "_domain_b"):
-            part = _random_group_totals(keyed, [domain, "orig_state"], measure, groups).withColumnRenamed(
-                domain, "_domain"
-            )
-            cells = part if cells is None else cells.unionByName(part)
-        cv = ratio(F.lit(100.0) * F.sqrt(_random_group_variance(groups)), F.col("_total"))
-        pts = cells.where(F.col("_n") >= min_records).select(
-            F.log(PUBLISHED_LOG_BASE, F.col("_n").cast("double")).alias("x"), F.log(PUBLISHED_LOG_BASE, cv).alias("y")
-        ).where(F.col("y").isNotNull())
-        moments = pts.agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(F.pow("x", k)).alias(f"sx{k}") for k in range(1, 5)],
-            F.sum("y").alias("sy"),
-            F.sum(F.col("x") * F.col("y")).alias("sxy"),
-            F.sum(F.col("x") * F.col("x") * F.col("y")).alias("sx2y"),
-        ).first()
-        coef = _solve_quadratic_fit(moments)
-        out.append((name, moments["n"], *coef, published.intercept, published.slope, published.curvature))
-    return spark.createDataFrame(
+    for name, (_, published) in measures.items():
+        fitted = _weighted_quadratic(moments[f"{name}_domains"], [moments[f"{name}_x{k}"] for k in range(5)], [moments[f"{name}_y{k}"] for k in range(3)])
+        out.append((name, moments[f"{name}_domains"], *fitted, published.intercept, published.slope, published.curvature))
+    return current.sparkSession.createDataFrame(
         out,
         "measure string, domains long, intercept double, slope double, curvature double, "
         "published_intercept double, published_slope double, published_curvature double",
     )
 
 
-def _solve_quadratic_fit(m) -> tuple[float | None, float | None, float | None]:
-    import numpy as np
-
-    if not m["n"] or m["n"] < 3:
-        return (None, None, None)
-    a = np.array(
-        [[m["n"], m["sx1"], m["sx2"]], [m["sx1"], m["sx2"], m["sx3"]], [m["sx2"], m["sx3"], m["sx4"]]], dtype=float
-    )
-    b = np.array([m["sy"], m["sxy"], m["sx2y"]], dtype=float)
+def _weighted_quadratic(points: int, x: list[float], y: list[float]) -> tuple[float | None, float | None, float | None]:
+    """Coefficients from the weighted sums of x^0..x^4 and of y, xy, x^2 y; NULL where they are not determined."""
+    if points < 3:
+        return None, None, None
     try:
-        sol = np.linalg.solve(a, b)
+        return tuple(float(v) for v in np.linalg.solve([x[k : k + 3] for k in range(3)], y))
     except np.linalg.LinAlgError:
-        return (None, None, None)
-    return tuple(float(v) for v in sol)
-
+        return None, None, None
