@@ -4,12 +4,13 @@ Counts of seen bigrams are discounted after Good and Turing; what this sets
 free in a context goes to the words not seen there, in proportion to their
 unigram probability, with a weight that makes each context sum to one exactly.
 
-The most frequent words have numbers, which every task knows; all other words
-share one number within the bigrams, and are told apart by a unigram
-distribution over them. A bigram thus takes four bytes, and no context has more
-successors than there are numbers, however large the corpus. Bigram counts are
-kept in a table partitioned by context. To score, the bigrams of the documents
-are sent to the partition of their context, and partial sums come back.
+Every word keeps its own bigrams. Words are told apart by 64-bit hashes; the
+most frequent ones also have numbers, which every task knows, so that a bigram
+of two such words travels in four bytes. Bigram counts are kept in a partitioned
+table. Bigrams of a frequent word are spread over all partitions; a rare word
+has all of its bigrams in one, which therefore knows its count as well. To
+score, the bigrams of the documents are sent to their partition, and partial
+sums come back; what depends on a rare context is joined to them at the end.
 """
 
 from __future__ import annotations
@@ -21,21 +22,22 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from freightstats.llm.stored import stored
 from freightstats.llm.words import LOWER, as_signed, find_words, hash_spans, mixed, slices, text_bytes
 
-#: The hash that stands for the end of a text; it counts as a word.
-END = 1
+#: The hashes that stand for the end of a text, which counts as a word, and for its start, which is only a context.
+END, START = 1, 2
 MOST_DISCOUNTED = 5
 SLICE_BYTES = 4 << 20
-MOST_PARTS = 1024
+ROW_BIGRAMS = 1 << 19
 
 
 class Vocabulary(NamedTuple):
-    """Numbered words by hash, their training counts, and the totals of all and of the other words."""
+    """Numbered words by hash, their training counts, and the totals of all words."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -44,19 +46,28 @@ class Vocabulary(NamedTuple):
 
     @property
     def other(self) -> int:
-        """The number of all words that have none of their own; the next one stands for a text's start."""
+        """What stands in place of a number for words that have none."""
         return len(self.words)
 
-    @property
-    def probabilities(self) -> np.ndarray:
-        """Unigram probability by number; the other words together keep some when all are numbered."""
-        counts = np.r_[self.counts, self.tokens - self.counts.sum() + 1]
-        return counts / counts.sum()
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.words, words), self.other - 1)
+        return np.where(self.words[at] == words, at, self.other).astype(np.uint16)
+
+
+class Bigrams(NamedTuple):
+    """Contexts and words in two columns: their hashes, and their numbers in the vocabulary."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+
+    def at(self, which: np.ndarray) -> Bigrams:
+        return Bigrams(self.hashes[which], self.numbers[which])
 
     @property
-    def log_other(self) -> float:
-        """log10 of the weight of all other words' counts, with one added for each and for a new one."""
-        return float(np.log10(max(self.tokens - self.counts.sum() + self.types - len(self.words) + 1, 1)))
+    def keys(self) -> np.ndarray:
+        """One hash for both words."""
+        context, word = self.hashes.view(np.uint64).T
+        return mixed(mixed(context) + word)
 
 
 def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +94,7 @@ def count_words(training: DataFrame) -> DataFrame:
 
 
 def number_words(words: DataFrame, most_words: int) -> Vocabulary:
-    """Number the text's end and the most frequent words, ``most_words`` (at most 65,000) or fewer.
+    """Number a text's start and end and the most frequent words, ``most_words`` (at most 65,000) or fewer.
 
     Words of equal count are numbered together or not at all, so the driver
     only receives the words above one count.
@@ -93,49 +104,94 @@ def number_words(words: DataFrame, most_words: int) -> Vocabulary:
     per_count = words.groupBy("n").agg(F.count("*").alias("words")).withColumn("down_to", down_to)
     least = per_count.where(F.col("down_to") <= min(most_words, 65_000)).agg(F.min("n")).first()[0]
     top = words.where((F.col("word") == END) | (F.col("n") >= F.lit(least))).collect()
-    found = np.array(sorted(map(tuple, top)) or [(END, 0)], dtype=np.int64)
+    found = np.array(sorted(({END: 0, START: 0} | dict(map(tuple, top))).items()), dtype=np.int64)
     return Vocabulary(found[:, 0], found[:, 1], tokens, types)
 
 
-def bigram_codes(tokens: np.ndarray, per_text: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Context and word number of each token in one: ``context << 16 | word``."""
-    at = np.minimum(np.searchsorted(vocabulary.words, tokens), vocabulary.other - 1)
-    number = np.where(vocabulary.words[at] == tokens, at, vocabulary.other)
-    context = np.r_[0, number[:-1]]
-    context[np.cumsum(per_text) - per_text] = vocabulary.other + 1
-    return context << 16 | number
+def text_bigrams(column: pa.Array, vocabulary: Vocabulary) -> tuple[Bigrams, np.ndarray]:
+    """The bigrams that end in each token of the texts, and their number by text."""
+    tokens, per_text = token_hashes(column)
+    numbers, starts = vocabulary.numbers(tokens), np.cumsum(per_text) - per_text
+    before, number_before = np.roll(tokens, 1), np.roll(numbers, 1)
+    before[starts], number_before[starts] = START, vocabulary.numbers(np.array([START]))[0]
+    return Bigrams(np.column_stack([before, tokens]), np.column_stack([number_before, numbers])), per_text
 
 
-def _part(codes: np.ndarray, parts: int) -> np.ndarray:
-    """The partition of a bigram follows from its context alone."""
-    return (mixed((codes >> 16).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+def _part(found: Bigrams, vocabulary: Vocabulary, parts: int) -> np.ndarray:
+    """The partition of a bigram follows from both words, or from the second alone if it has no number."""
+    dealt_by = np.where(found.numbers[:, 1] == vocabulary.other, found.hashes[:, 1].view(np.uint64), found.keys)
+    return (mixed(dealt_by) % np.uint64(parts)).astype(np.int64)
 
 
 def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(values)], pa.int32()), pa.array(values))
 
 
+def _packed(found: Bigrams, cuts: np.ndarray, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
+    """Lists of both numbers in one, and of the hashes of all words without a number, in order."""
+    others = found.numbers == vocabulary.other
+    before = np.r_[0, np.cumsum(others.sum(axis=1))]
+    return _lists(np.ascontiguousarray(found.numbers).view(np.int32).ravel(), cuts), _lists(found.hashes[others], before[cuts])
+
+
+def _unpacked(code: np.ndarray, other: np.ndarray, vocabulary: Vocabulary) -> Bigrams:
+    numbers = np.ascontiguousarray(code).view(np.uint16).reshape(-1, 2)
+    hashes = np.r_[vocabulary.words, 0][numbers]
+    hashes[numbers == vocabulary.other] = other
+    return Bigrams(hashes, numbers)
+
+
+def _joined(table: pa.Table, name: str) -> np.ndarray:
+    """The values of all lists of a column."""
+    return np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks])
+
+
 def count_bigrams(training: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
-    """A table of bigram counts: a row for each context, with its successors' numbers and counts."""
+    """A table of bigram counts: each partition's in the order of their keys, ``ROW_BIGRAMS`` to a row.
+
+    ``n_other`` has the counts of second words without a number, one for each of their bigrams.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            code, n = np.unique(bigram_codes(*token_hashes(batch.column("text")), vocabulary.value), return_counts=True)
-            part = _part(code, parts)
+            found, _ = text_bigrams(batch.column("text"), vocabulary.value)
+            _, first, n = np.unique(found.keys, return_index=True, return_counts=True)
+            found = found.at(first)
+            part = _part(found, vocabulary.value, parts)
             order = np.argsort(part, kind="stable")
             names, cuts = np.unique(part[order], return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names), _lists(code[order].astype(np.uint32).view(np.int32), cuts), _lists(n[order].astype(np.int32), cuts)], names=["part", "code", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(names), *_packed(found.at(order), cuts, vocabulary.value), _lists(n[order].astype(np.int32), cuts)], names=["part", "code", "other", "n"])
 
     def add(group: pa.Table) -> pa.Table:
-        part = group.column("part")[0].as_py()
-        code, n = (np.concatenate([c.flatten().to_numpy() for c in group.column(name).chunks]) for name in ("code", "n"))
-        code, at = np.unique(code.view(np.uint32), return_inverse=True)
-        n = np.bincount(at, weights=n).astype(np.int64)
-        context, cuts = np.unique(code >> 16, return_index=True)
-        return pa.table({"part": np.full(len(context), part), "context": context.astype(np.int32), "word": _lists((code & 0xFFFF).astype(np.int32), cuts), "n": _lists(n, cuts)})
+        found = _unpacked(_joined(group, "code"), _joined(group, "other"), vocabulary.value)
+        _, first, at = np.unique(found.keys, return_index=True, return_inverse=True)
+        n, found = np.bincount(at, weights=_joined(group, "n")).astype(np.int64), found.at(first)
+        others = found.numbers[:, 1] == vocabulary.value.other
+        _, word = np.unique(found.hashes[others, 1], return_inverse=True)
+        n_other, cuts = np.bincount(word, weights=n[others]).astype(np.int64)[word], np.arange(0, len(n), ROW_BIGRAMS)
+        part = np.full(len(cuts), group.column("part")[0].as_py())
+        lists = [*_packed(found, cuts, vocabulary.value), _lists(n, cuts), _lists(n_other, np.r_[0, np.cumsum(others)][cuts])]
+        return pa.table([pa.array(part), *lists], names=["part", "code", "other", "n", "n_other"])
+
+    found = training.select("text").mapInArrow(count, "part long, code array<int>, other array<long>, n array<int>")
+    return stored(found.groupBy("part").applyInArrow(add, "part long, code array<int>, other array<long>, n array<long>, n_other array<long>"), "bigrams")
+
 
-    found = training.select("text").mapInArrow(count, "part long, code array<int>, n array<int>")
-    return stored(found.groupBy("part").applyInArrow(add, "part long, context int, word array<int>, n array<long>"), "bigrams")
+def _counted(table: pa.Table | pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[Bigrams, np.ndarray, np.ndarray]]:
+    """The bigrams of each row of the model, their counts, and those of second words without a number."""
+    for code, other, n, n_other in zip(*(table.column(c) for c in ("code", "other", "n", "n_other"))):
+        yield _unpacked(code.values.to_numpy(), other.values.to_numpy(), vocabulary), n.values.to_numpy(), n_other.values.to_numpy()
+
+
+def _word_counts(found: Bigrams, words: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """How often training has the second word of each bigram, given the partition's words without a number."""
+    n = np.r_[vocabulary.counts, 0][found.numbers[:, 1]]
+    others = np.flatnonzero(found.numbers[:, 1] == vocabulary.other)
+    if len(words) and len(others):
+        wanted = found.hashes[others, 1]
+        at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+        n[others] = np.where(words[at] == wanted, counts[at], 0)
+    return n
 
 
 def good_turing(count_of_counts: dict[int, int]) -> np.ndarray:
@@ -154,102 +210,125 @@ def good_turing(count_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def context_probabilities(word: np.ndarray, n: np.ndarray, unigram: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, float]:
-    """Probabilities of the words seen in a context, and the weight that turns unigram probabilities into those of all others.
+def discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return n * factors[np.minimum(n, MOST_DISCOUNTED + 1)]
+
+
+def context_weights(n: Column, kept: Column, seen: Column, tokens: Column) -> tuple[Column, Column]:
+    """What a context divides discounted counts by, and the weight that turns unigram probabilities into those of unseen words.
 
-    Where no seen count is discounted, one more token is supposed, so that
-    unseen words keep some probability.
+    Takes the context's count, the sum of its discounted counts, how often
+    training has the words seen there, and the number of all training tokens.
+    Where no count is discounted, one more token is supposed, so that unseen
+    words keep some probability. A new word's unigram probability is that of
+    one token more.
     """
-    kept = n * factors[np.minimum(n, MOST_DISCOUNTED + 1)]
-    total = n.sum() + (kept.sum() >= n.sum())
-    unseen = 1 - unigram[word].sum()
-    if len(word) == len(unigram) or unseen <= 1e-12:
-        return kept / kept.sum(), 0.0
-    return kept / total, (1 - kept.sum() / total) / unseen
+    total = n + F.when(kept >= n, 1).otherwise(0)
+    return total, (1 - kept / total) * (tokens + 1) / (tokens + 1 - seen)
+
+
+def weigh_contexts(bigrams: DataFrame, vocabulary: Broadcast, factors: np.ndarray) -> DataFrame:
+    """A table of every ``context`` with the log10 of what its ``seen`` and ``unseen`` words are multiplied by."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found, n, n_other in _counted(batch, vocabulary.value):
+                of_word = np.r_[vocabulary.value.counts, 0][found.numbers[:, 1]]
+                of_word[found.numbers[:, 1] == vocabulary.value.other] = n_other
+                context, at = np.unique(found.hashes[:, 0], return_inverse=True)
+                sums = [np.bincount(at, weights=x) for x in (n, discounted(n, factors), of_word)]
+                yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2].astype(np.int64))], names=["context", "n", "kept", "of_words"])
+
+    sums = bigrams.drop("part").mapInArrow(add, "context long, n long, kept double, of_words long")
+    sums = sums.groupBy("context").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "of_words")))
+    total, weight = context_weights(F.col("n"), F.col("kept"), F.col("of_words"), F.lit(vocabulary.value.tokens))
+    return stored(sums.select("context", "n", (-F.log10(total)).alias("seen"), F.log10(weight).alias("unseen")), "contexts")
 
 
-def _bigram_scores(docs: DataFrame, bigrams: DataFrame, vocabulary: Broadcast, factors: np.ndarray, parts: int, shares: int) -> DataFrame:
-    """``row`` and ``score``: the sum of the log10 probabilities of a document's bigrams.
+def numbered_weights(contexts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """``seen`` and ``unseen`` by the context's number; 0 for contexts that training lacks and for words without a number."""
+    weights = np.zeros((vocabulary.other + 1, 2))
+    least = int(vocabulary.counts[~np.isin(vocabulary.words, [START, END])].min(initial=np.iinfo(np.int64).max))
+    rows = contexts.where((F.col("context") == START) | (F.col("n") >= least)).select("context", "seen", "unseen").collect()
+    if rows:
+        weights[vocabulary.numbers(np.array([r["context"] for r in rows]))] = [(r["seen"], r["unseen"]) for r in rows]
+    weights[vocabulary.other] = 0
+    return weights
+
+
+def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, vocabulary: Broadcast, factors: np.ndarray, parts: int) -> DataFrame:
+    """Per ``row``: its ``copies``, and summed over them tokens, known tokens, log10(count + 1) and the bigrams' log10 probabilities.
 
     Documents travel in slices: a row for each slice and partition takes their
     bigrams there, and a row brings their sums back to the slice.
     """
+    weights = docs.sparkSession.sparkContext.broadcast(numbered_weights(contexts, vocabulary.value))
+    counted = ["n_tokens", "copies", "n_known"]
+    measures = [*counted, "log_n", "score"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            tokens, per_text = token_hashes(batch.column("text"))
-            code = bigram_codes(tokens, per_text, vocabulary.value)
-            text, part = np.repeat(np.arange(len(per_text)), per_text), _part(code, parts)
+            found, per_text = text_bigrams(batch.column("text"), vocabulary.value)
+            text, part = np.repeat(np.arange(len(per_text)), per_text), _part(found, vocabulary.value, parts)
             order = np.argsort(part, kind="stable")
-            code, text, part = code[order], text[order], part[order]
+            text, part = text[order], part[order]
             first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(part) != 0)])
             names, cuts = np.unique(part, return_index=True)
             groups = np.searchsorted(first, cuts)
-            row, length = batch.column("row").to_numpy()[text[first]], np.diff(np.r_[first, len(code)]).astype(np.int32)
-            name = xxhash.xxh3_64_intdigest(row.tobytes()) >> 1
-            own = pa.array(np.full(len(names), name)), pa.array(np.full(len(names), name % shares))
-            yield pa.RecordBatch.from_arrays([*own, pa.array(names), _lists(row, groups), _lists(length, groups), _lists(code.astype(np.uint32).view(np.int32), cuts)], names=["slice", "share", "part", "row", "length", "code"])
+            row, length = batch.column("row").to_numpy()[text[first]], np.diff(np.r_[first, len(text)]).astype(np.int32)
+            name = pa.array(np.full(len(names), xxhash.xxh3_64_intdigest(row.tobytes()) >> 1))
+            yield pa.RecordBatch.from_arrays([name, pa.array(names), _lists(row, groups), _lists(length, groups), *_packed(found.at(order), cuts, vocabulary.value)], names=["slice", "part", "row", "length", "code", "other"])
 
     def score(events: pa.Table, model: pa.Table) -> pa.Table:
         if not events.num_rows:
             return sums.empty_table()
-        unigram = vocabulary.value.probabilities
-        backoff, known, log_p = np.ones(len(unigram) + 1), [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
-        for context, word, n in zip(*(model.column(c) for c in ("context", "word", "n"))):
-            context, word = context.as_py(), word.values.to_numpy()
-            p, backoff[context] = context_probabilities(word, n.values.to_numpy(), unigram, factors)
-            known.append(context << 16 | word.astype(np.int64))
-            log_p.append(np.log10(p))
-        known, log_p = np.concatenate(known), np.concatenate(log_p)
-        order = np.argsort(known)
-        known, log_p = np.r_[known[order], -1], np.r_[log_p[order], 0.0]
-        found = []
-        for length, code in zip(*(events.column(c) for c in ("length", "code"))):
-            code = code.values.to_numpy().view(np.uint32).astype(np.int64)
-            at = np.searchsorted(known[:-1], code)
-            p = log_p[at]
-            new = known[at] != code
-            p[new] = np.log10(backoff[code[new] >> 16] * unigram[code[new] & 0xFFFF])
-            length = length.values.to_numpy()
-            found.append(np.add.reduceat(p, np.cumsum(length) - length))
-        return pa.table([events.column("slice"), events.column("row"), pa.array(found, pa.list_(pa.float64()))], schema=sums)
+        keys, log_seen, words, counts = [], [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for known, n, n_other in _counted(model, vocabulary.value):
+            keys.append(known.keys)
+            log_seen.append(np.log10(discounted(n, factors)))
+            word, first = np.unique(known.hashes[known.numbers[:, 1] == vocabulary.value.other, 1], return_index=True)
+            words.append(word)
+            counts.append(n_other[first])
+        rows = sorted(range(len(keys)), key=lambda k: keys[k][0])
+        # A last entry takes the searches that end behind all keys.
+        keys = np.concatenate([*(keys[k] for k in rows), np.zeros(1, dtype=np.uint64)])
+        log_seen = np.concatenate([*(log_seen[k] for k in rows), np.zeros(1)])
+        words, first = np.unique(np.concatenate(words), return_index=True)
+        counts = np.concatenate(counts)[first]
+        start, found = vocabulary.value.numbers(np.array([START]))[0], []
+        for name, row, length, code, other in zip(*(events.column(c) for c in ("slice", "row", "length", "code", "other"))):
+            own = _unpacked(code.values.to_numpy(), other.values.to_numpy(), vocabulary.value)
+            wanted, of_word = own.keys, _word_counts(own, words, counts, vocabulary.value)
+            at = np.searchsorted(keys[:-1], wanted)
+            new, context = keys[at] != wanted, own.numbers[:, 0]
+            new |= at == len(keys) - 1
+            log_p = np.where(new, np.log10(np.maximum(of_word, 1) / (vocabulary.value.tokens + 1)), log_seen[at])
+            log_p += weights.value[context, new.astype(np.int8)]
+            row, length = row.values.to_numpy(), length.values.to_numpy()
+            per_row = [np.add.reduceat(x, np.cumsum(length) - length) for x in ((context == start).astype(np.int32), (of_word > 0).astype(np.int32), np.log10(of_word + 1), log_p)]
+            rare = context == vocabulary.value.other
+            found.append([name.as_py(), row, length, *per_row, np.repeat(row, length)[rare], own.hashes[rare, 0], new[rare]])
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*found), sums)], schema=sums)
 
     def add(group: pa.Table) -> pa.Table:
-        row, score = (np.concatenate([c.flatten().to_numpy() for c in group.column(name).chunks]) for name in ("row", "score"))
-        row, at = np.unique(row, return_inverse=True)
-        return pa.table({"row": row, "score": np.bincount(at, weights=score)})
-
-    sums = pa.schema({"slice": pa.int64(), "row": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
-    events = docs.mapInArrow(send, "slice long, share long, part long, row array<long>, length array<int>, code array<int>")
-    model = bigrams.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<long>")))
-    by_slice = events.groupBy("part", "share").cogroup(model.groupBy("part", "share")).applyInArrow(score, "slice long, row array<long>, score array<double>")
-    return by_slice.groupBy("slice").applyInArrow(add, "row long, score double")
-
-
-def _word_counts(docs: DataFrame, words: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Per ``row``: tokens, known tokens, tokens without a number, and log10(count + 1) summed over all and over these."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = vocabulary.value.words, vocabulary.value.counts
-        for batch in slices(batches, "text", SLICE_BYTES):
-            tokens, per_text = token_hashes(batch.column("text"))
-            at = np.minimum(np.searchsorted(names, tokens), len(names) - 1)
-            numbered, starts = names[at] == tokens, np.cumsum(per_text) - per_text
-            log_n = np.add.reduceat(np.where(numbered, np.log10(counts[at] + 1), 0.0), starts)
-            known = np.add.reduceat((numbered & (counts[at] > 0)).astype(np.int64), starts)
-            others = np.add.reduceat((~numbered).astype(np.int64), starts)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(per_text), pa.array(known), pa.array(log_n), _lists(tokens[~numbered], np.cumsum(others) - others)], names=["row", "n_tokens", "known", "log_n", "others"])
-
-    found = docs.mapInArrow(look_up, "row long, n_tokens long, known long, log_n double, others array<long>")
-    # A document's own sums travel with its first word that has no number.
-    spread = found.select("row", "n_tokens", "known", "log_n", F.posexplode_outer("others").alias("at", "other"))
-    own = lambda c: F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).alias(c)
-    spread = spread.select("row", own("n_tokens"), own("known"), own("log_n"), F.coalesce("other", "row").alias("word"), F.col("other").isNotNull().cast("int").alias("is_other"))
-    counted = spread.join(words.withColumnRenamed("n", "n_other"), "word", "left")
-    n = F.when(F.col("is_other") == 1, F.coalesce("n_other", F.lit(0))).otherwise(0)
-    log_other = F.sum(F.log10(n + 1)).alias("log_others")
-    known = F.sum("known") + F.sum((n > 0).cast("int"))
-    return counted.groupBy("row").agg(F.count("n_tokens").alias("copies"), F.sum("n_tokens").alias("n_tokens"), known.alias("n_known"), F.sum("log_n").alias("log_n"), F.sum("is_other").alias("others"), log_other)
+        row, at = np.unique(_joined(group, "row"), return_inverse=True)
+        own = [np.bincount(at, weights=_joined(group, c)) for c in measures]
+        own = pa.StructArray.from_arrays([pa.array(x.astype(np.int64) if c in counted else x) for c, x in zip(measures, own)], fields=list(struct))
+        # A row's own sums meet no context; its hash only spreads them.
+        own = pa.table([pa.array(row), pa.array(row), pa.nulls(len(row), pa.bool_()), own], schema=flat)
+        rare = [pa.chunked_array([c.flatten() for c in group.column(name).chunks]) for name in ("rare_row", "context", "is_unseen")]
+        return pa.concat_tables([own, pa.table([*rare, pa.nulls(len(rare[0]), struct)], schema=flat)])
+
+    list_of = {c: pa.list_(pa.int32() if c in counted else pa.float64()) for c in measures}
+    sums = pa.schema({"slice": pa.int64(), "row": pa.list_(pa.int64()), **list_of, "rare_row": pa.list_(pa.int64()), "context": pa.list_(pa.int64()), "is_unseen": pa.list_(pa.bool_())})
+    struct = pa.struct({c: pa.int64() if c in counted else pa.float64() for c in measures})
+    flat = pa.schema({"row": pa.int64(), "context": pa.int64(), "is_unseen": pa.bool_(), "own": struct})
+    events = docs.mapInArrow(send, "slice long, part long, row array<long>, length array<int>, code array<int>, other array<long>")
+    by_slice = events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
+    spread = by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)).join(contexts.drop("n"), "context", "left")
+    weight = F.when(F.col("is_unseen"), F.col("unseen")).when(~F.col("is_unseen"), F.col("seen"))
+    own = [F.sum(f"own.{c}").alias(c) for c in measures[:-1]]
+    return spread.groupBy("row").agg(*own, (F.sum("own.score") + F.coalesce(F.sum(weight), F.lit(0.0))).alias("score"))
 
 
 def scored_texts(
@@ -261,31 +340,27 @@ def scored_texts(
     (tokens that training has), ``train_tokens``, ``base_score`` (a unigram
     model that adds one to each count and supposes one more word) and
     ``score``. A-Z count as a-z; NULL is an empty text, which is one token, its
-    end. Without training texts, every word is equally new. ``part_tokens``
-    sets how much of the corpus one partition of bigrams answers for.
+    end. Without training texts, every word is equally new. ``most_words`` have
+    numbers, which makes their bigrams short and changes no result;
+    ``part_tokens`` sets how much of the corpus one partition of bigrams answers for.
 
-    The tables of word and bigram counts are written to the session's shared folder.
+    The tables of word, bigram and context counts are written to the session's shared folder.
     """
     training = training.select(F.col(text).alias("text"))
-    words = count_words(training)
-    numbered = number_words(words, most_words)
+    numbered = number_words(count_words(training), most_words)
     vocabulary = docs.sparkSession.sparkContext.broadcast(numbered)
-    # The model stops growing once all numbered words have met; from then on more tasks share each partition of it.
-    parts = min(1 + numbered.tokens // part_tokens, MOST_PARTS)
-    shares = 1 + numbered.tokens // (part_tokens * MOST_PARTS)
+    parts = 1 + numbered.tokens // part_tokens
     bigrams = count_bigrams(training, vocabulary, parts)
     counts = bigrams.select(F.explode("n").alias("n")).where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
     factors = good_turing({r["n"]: r["count"] for r in counts})
+    contexts = weigh_contexts(bigrams, vocabulary, factors)
 
     # Rows are told apart by a hash of key and text; equal rows share their sums.
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
-    texts = rows.select("row", "text")
-    scores = _bigram_scores(texts, bigrams, vocabulary, factors, parts, shares).groupBy("row").agg(F.sum("score").alias("score"))
-    sums = _word_counts(texts, words, vocabulary).join(scores, "row")
-    n_tokens = F.col("n_tokens") / F.col("copies")
-    base = (F.col("log_n") + F.col("log_others")) / F.col("copies") - n_tokens * float(np.log10(numbered.tokens + numbered.types + 1))
-    score = (F.col("score") + F.col("log_others") - F.col("others") * numbered.log_other) / F.col("copies")
+    sums = _document_sums(rows.select("row", "text"), bigrams, contexts, vocabulary, factors, parts)
+    own = lambda c: F.col(c) / F.col("copies")
+    base = own("log_n") - own("n_tokens") * float(np.log10(numbered.tokens + numbered.types + 1))
     return rows.select("key", "row").join(sums, "row").select(
-        F.col("key").alias(key), n_tokens.cast("long").alias("n_tokens"), (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(numbered.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), score.alias("score"),
+        F.col("key").alias(key), own("n_tokens").cast("long").alias("n_tokens"), own("n_known").cast("long").alias("n_known"),
+        F.lit(numbered.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), own("score").alias("score"),
     )

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from freightstats.llm import katz_model
 
@@ -42,8 +43,6 @@ def test_counts_and_scores_match_a_plain_model(spark, most_words):
         got = found[doc]
         assert (got.n_tokens, got.n_known, got.train_tokens) == (len(own), sum(w in count for w in own), total)
         assert got.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (total + types + 1)) for w in own))
-    if most_words < types:
-        return
 
     bigrams = collections.defaultdict(collections.Counter)
     for text in training:
@@ -67,15 +66,21 @@ def test_counts_and_scores_match_a_plain_model(spark, most_words):
         assert found[doc].score == pytest.approx(want)
 
 
-def test_every_context_sums_to_one():
+def test_every_context_sums_to_one(spark):
     draw = np.random.default_rng(1)
-    unigram = draw.dirichlet(np.ones(50))
+    count = draw.integers(20, 1000, 50)
+    tokens = int(count.sum())
     factors = katz_model.good_turing({1: 500, 2: 200, 3: 110, 4: 70, 5: 50, 6: 40})
     assert all(0 < f < 1 for f in factors[1:-1])
+    rows = []
     for _ in range(50):
         word = draw.choice(50, draw.integers(1, 51), replace=False)
-        seen, weight = katz_model.context_probabilities(word, draw.integers(1, 20, len(word)), unigram, factors)
-        assert seen.sum() + weight * np.delete(unigram, word).sum() == pytest.approx(1)
+        n = draw.integers(1, 20, len(word))
+        rows.append((int(n.sum()), float(katz_model.discounted(n, factors).sum()), int(count[word].sum())))
+    contexts = spark.createDataFrame(rows, "n long, kept double, seen long")
+    total, weight = katz_model.context_weights(F.col("n"), F.col("kept"), F.col("seen"), F.lit(tokens))
+    for r in contexts.select("*", total.alias("total"), weight.alias("weight")).collect():
+        assert r.kept / r.total + r.weight * (tokens + 1 - r.seen) / (tokens + 1) == pytest.approx(1)
 
 
 def test_repeated_rows_empty_tables_and_no_training(spark):
