@@ -6,6 +6,9 @@ tokens, then by their leading tokens, tokens with a digit counting as variable
 fields. Within a leaf, a token that few documents have at its place is a
 variable field too. What remains is the line's template; when enough documents
 share it, the lines that follow it go.
+
+Very short lines have no room for fields: they go when enough documents have
+them word for word.
 """
 
 from __future__ import annotations
@@ -26,14 +29,15 @@ FIELD = np.uint64(0x2A)
 
 
 def parsed_lines(column: pa.Array, depth: int) -> tuple[np.ndarray, ...]:
-    """All lines with a token: text, line number, leaf, first token and number of tokens; and all tokens' hashes.
+    """All lines with a token: text, line number, leaf, first token and number of tokens; all tokens' hashes; and all words' own.
 
-    Tokens with a digit share one hash. Lines are split at line feeds.
+    Tokens with a digit share one hash, words do not. Lines are split at line feeds.
     """
     data, offsets = text_bytes(column)
     words = find_words(data, offsets)
     digits = np.r_[0, np.cumsum(DIGITS[data], dtype=np.int64)]
-    tokens = np.where(digits[words.ends] > digits[words.starts], FIELD, hash_spans(data, words.starts, words.ends))
+    hashes = hash_spans(data, words.starts, words.ends)
+    tokens = np.where(digits[words.ends] > digits[words.starts], FIELD, hashes)
     breaks, text = np.flatnonzero(data == 0x0A), words.text
     line = np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, offsets)[text]
     first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(line) != 0)]) if len(text) else np.zeros(0, dtype=np.int64)
@@ -42,7 +46,7 @@ def parsed_lines(column: pa.Array, depth: int) -> tuple[np.ndarray, ...]:
     for k in range(depth):
         at = np.minimum(first + k, max(len(tokens) - 1, 0))
         leaf = mixed(leaf + np.where(count > k, tokens[at] if len(tokens) else FIELD, np.uint64(0)))
-    return text[first], line[first], leaf, first, count, tokens
+    return text[first], line[first], leaf, first, count, tokens, hashes
 
 
 def _leaves(rows: DataFrame, depth: int, least_tokens: int) -> DataFrame:
@@ -50,7 +54,7 @@ def _leaves(rows: DataFrame, depth: int, least_tokens: int) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, _, leaf, _, count, _ = parsed_lines(batch.column("text"), depth)
+            text, _, leaf, _, count, _, _ = parsed_lines(batch.column("text"), depth)
             text, leaf = text[count >= least_tokens], leaf[count >= least_tokens]
             _, once = np.unique(np.c_[text.astype(np.uint64), leaf], axis=0, return_index=True)
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text[once])), pa.array(as_signed(leaf[once]))], names=out.names)
@@ -64,7 +68,7 @@ def _lines(rows: DataFrame, depth: int) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            text, line, leaf, first, count, tokens = parsed_lines(batch.column("text"), depth)
+            text, line, leaf, first, count, tokens, _ = parsed_lines(batch.column("text"), depth)
             leaves = [set(x) for x in batch.column("leaves").to_pylist()]
             wanted = [k for k, (t, one) in enumerate(zip(text, as_signed(leaf).tolist())) if one in leaves[t]]
             found = [as_signed(tokens[first[k] : first[k] + count[k]]) for k in wanted]
@@ -77,14 +81,34 @@ def _lines(rows: DataFrame, depth: int) -> DataFrame:
     return rows.mapInArrow(parse, out)
 
 
+def _repeated_lines(rows: DataFrame, least_docs: int, least_tokens: int) -> DataFrame:
+    """``key`` and ``line`` of lines too short for a template that enough documents have word for word."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            text, line, _, first, count, _, words = parsed_lines(batch.column("text"), 0)
+            place = np.arange(len(words)) - np.repeat(first, count)
+            same = mixed(np.add.reduceat(mixed(words + mixed(place.astype(np.uint64))), first)) if len(first) else words
+            taken = count < least_tokens
+            yield pa.RecordBatch.from_arrays([
+                batch.column("key").take(pa.array(text[taken])), pa.array(line[taken], pa.int32()), pa.array(as_signed(same[taken])),
+            ], names=out.names)
+
+    out = T.StructType([rows.schema["key"], T.StructField("line", T.IntegerType()), T.StructField("same", T.LongType())])
+    lines = stored(rows.mapInArrow(parse, out), "same-lines")
+    docs_of = lines.select("same", "key").distinct().groupBy("same").count()
+    return lines.join(docs_of.where(F.col("count") >= least_docs), "same").select("key", "line")
+
+
 def recurring_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 3, least_docs: int = 5,
     least_tokens: int = 4, least_constant: float = 0.6,
 ) -> DataFrame:
     """``key`` and ``line`` (from 0) of every line whose template recurs in ``least_docs`` documents.
 
-    Lines of fewer than ``least_tokens`` tokens, and templates of which less
-    than ``least_constant`` is constant, say too little and are left alone.
+    Lines of fewer than ``least_tokens`` tokens recur only word for word.
+    Templates of which less than ``least_constant`` is constant say too little
+    and are left alone.
     Rows that repeat a key count as one document.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -102,7 +126,8 @@ def recurring_lines(
     templates = templates.where(F.col("share") >= least_constant)
     docs_of = templates.groupBy("leaf", "template", "key").agg(F.lit(1).alias("one")).groupBy("leaf", "template").agg(F.sum("one").alias("n"))
     shared = docs_of.where(F.col("n") >= least_docs).drop("n")
-    return templates.join(shared, ["leaf", "template"]).select(F.col("key").alias(key), "line").distinct()
+    found = templates.join(shared, ["leaf", "template"]).select("key", "line")
+    return found.union(_repeated_lines(rows, least_docs, least_tokens)).select(F.col("key").alias(key), "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

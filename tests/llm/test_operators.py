@@ -112,6 +112,12 @@ def test_lines_with_variable_fields_go_and_others_stay(spark):
     assert (found[7].text, found[7].n_lines, found[8].text) == (None, 0, "")
 
 
+def test_short_lines_recur_word_for_word(spark):
+    texts = [f"text {'abcde'[k]}\nAll rights reserved.\nHome\nPage {k}" for k in range(5)] + ["rights All reserved.\nhome"]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs_of(spark, texts)).collect()}
+    assert found == {k: t.replace("\nAll rights reserved.\nHome", "") for k, t in enumerate(texts)}
+
+
 def test_site_and_text_both_count(spark):
     draw = random.Random(4)
     good = [k % 3 > 0 for k in range(300)]
