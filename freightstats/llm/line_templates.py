@@ -8,7 +8,8 @@ variable field too. What remains is the line's template; when enough documents
 share it, the lines that follow it go.
 
 Very short lines have no room for fields: they go when enough documents have
-them word for word.
+them word for word. Long lines do not agree word for word by chance, so for
+them two documents are enough.
 """
 
 from __future__ import annotations
@@ -81,32 +82,34 @@ def _lines(rows: DataFrame, depth: int) -> DataFrame:
     return rows.mapInArrow(parse, out)
 
 
-def _repeated_lines(rows: DataFrame, least_docs: int, least_tokens: int) -> DataFrame:
-    """``key`` and ``line`` of lines too short for a template that enough documents have word for word."""
+def _repeated_lines(rows: DataFrame, least_docs: int, least_tokens: int, long_tokens: int) -> DataFrame:
+    """``key`` and ``line`` of lines that enough documents have word for word: ``least_docs`` for short lines, two for long ones."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             text, line, _, first, count, _, words = parsed_lines(batch.column("text"), 0)
             place = np.arange(len(words)) - np.repeat(first, count)
             same = mixed(np.add.reduceat(mixed(words + mixed(place.astype(np.uint64))), first)) if len(first) else words
-            taken = count < least_tokens
+            taken = (count < least_tokens) | (count > long_tokens)
             yield pa.RecordBatch.from_arrays([
                 batch.column("key").take(pa.array(text[taken])), pa.array(line[taken], pa.int32()), pa.array(as_signed(same[taken])),
+                pa.array(np.where(count > long_tokens, min(2, least_docs), least_docs)[taken], pa.int32()),
             ], names=out.names)
 
-    out = T.StructType([rows.schema["key"], T.StructField("line", T.IntegerType()), T.StructField("same", T.LongType())])
+    out = T.StructType([rows.schema["key"], T.StructField("line", T.IntegerType()), T.StructField("same", T.LongType()), T.StructField("least", T.IntegerType())])
     lines = stored(rows.mapInArrow(parse, out), "same-lines")
-    docs_of = lines.select("same", "key").distinct().groupBy("same").count()
-    return lines.join(docs_of.where(F.col("count") >= least_docs), "same").select("key", "line")
+    docs_of = lines.select("same", "least", "key").distinct().groupBy("same", "least").count()
+    return lines.join(docs_of.where(F.col("count") >= F.col("least")).select("same"), "same").select("key", "line")
 
 
 def recurring_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 3, least_docs: int = 5,
-    least_tokens: int = 4, least_constant: float = 0.6,
+    least_tokens: int = 4, least_constant: float = 0.6, long_tokens: int = 50,
 ) -> DataFrame:
     """``key`` and ``line`` (from 0) of every line whose template recurs in ``least_docs`` documents.
 
-    Lines of fewer than ``least_tokens`` tokens recur only word for word.
+    Lines of fewer than ``least_tokens`` tokens recur only word for word. Lines
+    of more than ``long_tokens`` also go when two documents have them word for word.
     Templates of which less than ``least_constant`` is constant say too little
     and are left alone.
     Rows that repeat a key count as one document.
@@ -127,7 +130,7 @@ def recurring_lines(
     docs_of = templates.groupBy("leaf", "template", "key").agg(F.lit(1).alias("one")).groupBy("leaf", "template").agg(F.sum("one").alias("n"))
     shared = docs_of.where(F.col("n") >= least_docs).drop("n")
     found = templates.join(shared, ["leaf", "template"]).select("key", "line")
-    return found.union(_repeated_lines(rows, least_docs, least_tokens)).select(F.col("key").alias(key), "line").distinct()
+    return found.union(_repeated_lines(rows, least_docs, least_tokens, long_tokens)).select(F.col("key").alias(key), "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -118,6 +118,13 @@ def test_short_lines_recur_word_for_word(spark):
     assert found == {k: t.replace("\nAll rights reserved.\nHome", "") for k, t in enumerate(texts)}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    passage, shorter = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("w", 51), ("v", 50)))
+    texts = [f"one\n{passage}\n{shorter}", f"{passage}\ntwo\n{shorter}", f"{passage} more", passage.replace("w7 ", "w8 ")]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs_of(spark, texts)).collect()}
+    assert found == {0: f"one\n{shorter}", 1: f"two\n{shorter}", 2: texts[2], 3: texts[3]}
+
+
 def test_site_and_text_both_count(spark):
     draw = random.Random(4)
     good = [k % 3 > 0 for k in range(300)]
