@@ -1,6 +1,7 @@
 """Find credentials in texts and tell real ones from look-alikes.
 
-Any long word with a digit may be a secret. A random forest, trained from
+Any long word with a digit may be a secret, and so may any word that is assigned
+to a name such as "password". A random forest, trained from
 findings that people or rules have labelled, removes false positives by how
 the candidate is built and where it stands. All work is in DataFrame
 expressions and Spark's own forest; no Python runs on the executors.
@@ -16,7 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words that often stand before a credential, and path parts of texts that show invented ones.
-SECRET_WORDS = r"(?i)secret|token|passw|pwd|key|auth|credential|bearer"
+SECRET_WORDS = r"(?i)secret|token|passw|passphrase|pwd|key|auth|credential|bearer"
+#: A word that assigns a value to such a name, and the end of what stands before a value on its own.
+ASSIGNING = rf"(?:{SECRET_WORDS})[^=:]*[=:]+[^=:]"
+ASSIGNED_TO = rf"(?:{SECRET_WORDS})[^\s=:]*\s?[=:]+>?$|[=:]\s?(?i:bearer)$"
 EXAMPLE_PATHS = r"(?i)test|example|sample|fixture|mock|doc"
 FEATURES = [
     "length", "transitions", "distinct_share", "digit_share", "upper_share", "symbol_share",
@@ -31,7 +35,7 @@ def frequent_words(docs: DataFrame, text: str = "text", most_words: int = 5000)
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source", least_length: int = 12) -> DataFrame:
-    """Every word of ``least_length`` characters or more that has a digit.
+    """Every word of ``least_length`` characters or more that has a digit, and every word assigned to a secret's name.
 
     Returns the key, ``path``, ``at`` (the word's number in the text, from 0),
     ``candidate`` without quotes and punctuation around it, and the words
@@ -39,12 +43,16 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     """
     words = F.split(F.col(text), r"[\x20\x09-\x0D]+")
     long = lambda w: (F.length(w) >= least_length) & w.rlike("[0-9]")
-    found = F.filter(F.transform(words, lambda w, k: F.when(long(w), k)), lambda k: k.isNotNull())
+    # Each word beside the two before it: "password = x" has the sign on its own.
+    before = lambda k: F.concat_ws(" ", F.get(words, k - 2), F.get(words, k - 1))
+    assigned = lambda w, k: (w != "") & (w.rlike(ASSIGNING) | before(k).rlike(ASSIGNED_TO))
+    found = F.filter(F.transform(words, lambda w, k: F.when(long(w) | assigned(w, k), k)), lambda k: k.isNotNull())
     rows = docs.select(F.col(key).alias(key), F.col(path).cast("string").alias("path"), words.alias("words"), found.alias("found")).where(F.size("found") > 0)
     word = lambda k: F.coalesce(F.get("words", k), F.lit(""))
     at = F.col("at")
+    bare = F.regexp_replace(word(at), r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", "")
     return rows.select(key, "path", "words", F.explode("found").alias("at")).select(
-        key, "path", "at", F.regexp_replace(word(at), r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", "").alias("candidate"),
+        key, "path", "at", F.when(bare == "", word(at)).otherwise(bare).alias("candidate"),
         F.concat_ws(" ", word(at - 2), word(at - 1)).alias("before"), word(at + 1).alias("after"),
     )
 

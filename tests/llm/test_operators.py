@@ -136,6 +136,14 @@ def test_site_and_text_both_count(spark):
     assert site_quality.scored_documents(docs, labels.limit(0)).count() == 301
 
 
+def test_assigned_words_are_candidates_whatever_their_form(spark):
+    # All credentials here are made up for the test.
+    texts = ["password = hunter22 then", "my password=correcthorse then", 'Passphrase: "correct-horse-staple" then', "PWD: %%&! then", "Authorization: Bearer abc then", "the password then a key"]
+    found = secrets.candidates(docs_of(spark, texts, source=["src"] * 6)).collect()
+    want = {(0, "hunter22"), (1, "password=correcthorse"), (2, "correct-horse-staple"), (3, "%%&!"), (4, "abc")}
+    assert want <= {(r.doc_id, r.candidate) for r in found} and all(r.doc_id < 5 for r in found)
+
+
 def test_forest_tells_keys_from_look_alikes(spark):
     draw = random.Random(5)
     # All credentials here are made up for the test.
