@@ -11,7 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, katz_model, language_id, line_templates, mixing, quality_rules, site_quality
+from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, katz_model, language_id, line_templates, mixing, quality_rules, site_quality, url_rules
+
+#: What is decided about whole parts of the web: host, path and whether pages there are blocked.
+SITE_RULES = {"net/": True, "example.net/en/": False, "example.com/de/": True, "org/fr/": False}
+#: Words that name unwanted sites.
+UNWANTED = [
+    "^casino^", "^poker^", "^bets^", "^betting^", "^pills^", "^viagra^", "^porn^", "^xxx^", "^torrent^", "^warez^",
+    "||adult-", "||*-adult.", "||spam-", "||*-spam.", "||ads-", "||ads.", "||*-ads.",
+]
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -93,3 +101,12 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = documents(spark, folder), key_remainder("doc_id", 7) == 2
     found = katz_model.scored_texts(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is blocked: by the rule of its site, or else by words that name unwanted sites."""
+    bound_batches(spark)
+    sites = [url_rules.Rule(f"||{site}", blocks, rank=1) for site, blocks in SITE_RULES.items()]
+    found = url_rules.judged(spark.read.parquet(f"{folder}/pages.parquet"), sites + [url_rules.Rule(p) for p in UNWANTED])
+    site = F.when(F.col("rank") == 1, F.substring("pattern", 3, 1 << 30))
+    return found.select("page_id", "host", "path", site.alias("rule"), F.when(F.col("blocked"), "block").otherwise("allow").alias("verdict"), "pattern")
