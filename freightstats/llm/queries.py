@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, katz_model, language_id, line_templates, mixing, quality_rules, site_quality, url_rules
+from freightstats.llm import byte_bpe, exact_dedup, jaccard_join, katz_model, language_id, line_templates, mixing, phrases, quality_rules, site_quality, url_rules
 
 #: What is decided about whole parts of the web: host, path and whether pages there are blocked.
 SITE_RULES = {"net/": True, "example.net/en/": False, "example.com/de/": True, "org/fr/": False}
@@ -110,3 +110,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = url_rules.judged(spark.read.parquet(f"{folder}/pages.parquet"), sites + [url_rules.Rule(p) for p in UNWANTED])
     site = F.when(F.col("rank") == 1, F.substring("pattern", 3, 1 << 30))
     return found.select("page_id", "host", "path", site.alias("rule"), F.when(F.col("blocked"), "block").otherwise("allow").alias("verdict"), "pattern")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 2,000 phrases of each language whose words stand together more often than their parts suggest."""
+    found = phrases.collocations(documents(spark, folder), least_count=10, most_phrases=2000)
+    return found.withColumnsRenamed({"n": "a", "left": "l", "right": "r", "total": "n"})
