@@ -32,7 +32,7 @@ AS_BLANK = np.where(ENDING, np.uint8(0x20), AS_IS)
 SHARD_WORDS = 1_900_000
 SLICE_BYTES = 4 << 20
 
-ARRAYS = {name: np.int64 if name == "weight" else np.uint64 if name == "symbols" else np.int32 for name in CountAutomaton._fields}
+ARRAYS = {name: np.uint64 if name == "symbols" else np.int32 for name in CountAutomaton._fields}
 PART = "part int, symbol array<long>, n array<long>, lang array<string>, word array<string>, " + ", ".join(f"{a} binary" for a in ARRAYS)
 COUNTED = "words int, lang string, word string, first long, second long, third long, n long, n_first_two long"
 
@@ -193,8 +193,12 @@ def collocations(
     longer = longer.select("first", F.concat_ws(" ", "word_first", "word_second", "word_third").alias("phrase"), "n", cuts.alias("best"))
 
     found = free.unionByName(longer).join(of_length(1, "first", "lang"), "first")
-    best_first = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("n"), "phrase")
-    found = found.withColumn("rank", F.row_number().over(best_first))
+    best_first = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("best.score"), F.desc("n"), "phrase"))
+    if most_phrases is not None:
+        # The first of each of 64 parts hold the first of all, so that no task sorts a whole language.
+        parts = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+        found = parts.withColumn("rank", best_first("part")).where(F.col("rank") <= most_phrases)
+    found = found.withColumn("rank", best_first())
     if most_phrases is not None:
         found = found.where(F.col("rank") <= most_phrases)
     totals = of_length(0, "lang", "n").groupBy("lang").agg(F.sum("n").alias("total"))
