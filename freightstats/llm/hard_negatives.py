@@ -264,7 +264,8 @@ def hard_negatives(
 
     anchors = points.where("is_anchor").drop("is_anchor")
     passes = max(1, -(-anchors.count() // anchors_at_once))
-    percent = lambda score, share: -(-score * share // 100)
+    # In two steps, so that products of large scores stay within 64 bits.
+    percent = lambda score, share: score // 100 * share + score % 100 * share // 100
     for k in range(passes):
         some = anchors.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == k).toArrow()
         every = np.arange(some.num_rows)
@@ -272,7 +273,7 @@ def hard_negatives(
         anchor, positive, score = (near[c].to_numpy() for c in ("window", "id", "score"))
         order = np.argsort(anchor, kind="stable")
         anchor, positive, score = anchor[order], positive[order], score[order]
-        least, most = percent(score, least_percent), score * most_percent // 100
+        least, most = -percent(-score, least_percent), percent(score, most_percent)
         found = answer(spark, f"{folder}/blocks", Windows(some, dimensions, anchor, least, most, negatives, own=False))
         window = found["window"].to_numpy()
         out = pa.table({
