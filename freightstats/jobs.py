@@ -16,6 +16,7 @@ from freightstats.operators import models
 from freightstats.operators.calibration import rake
 from freightstats.operators.clustering import cluster_areas
 from freightstats.operators.current import current_as_of, current_rows
+from freightstats.operators.gravity import area_flows, fit_gravity
 from freightstats.operators.lookups import enrich
 from freightstats.plans import analyses, estimation, reports, workbook
 from freightstats.session import run_folder
@@ -445,3 +446,17 @@ def reports_from_files(spark: SparkSession, files: dict[str, str], target: str |
         table.write.parquet(table_path(target, name))
     codes = {name: read_table(spark, target, name) for name in files if name != "shipments"}
     return analyses.labelled_reports(read_shipments(spark, target), codes)
+
+
+def area_flow_gravity_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Freight between survey areas next to what their size and distance suggest.
+
+    Writes the flows to ``target/flows`` and one row with the distance exponent
+    and whether the model's conditions were met to ``target/report``; ``target``
+    is a new folder under the session's checkpoint folder when not given.
+    """
+    target = target or run_folder(spark, "gravity-model")
+    model = fit_gravity(area_flows(current(spark, folder)))
+    model.report().write.parquet(f"{target}/report")
+    model.flows.write.parquet(f"{target}/flows")
+    return spark.read.parquet(f"{target}/flows")
