@@ -22,6 +22,7 @@ from freightstats.plans import analyses, estimation, reports, workbook
 from freightstats.session import run_folder
 from freightstats.sources import staging
 from freightstats.sources.csv import read_code_csv, read_shipments_csv
+from freightstats.sources.history import extend_history, read_history
 from freightstats.sources.tables import load_dataset, read_shipments, read_table, register_views, table_path
 
 # Moment at which the as-of mode totals are taken by default.
@@ -460,3 +461,15 @@ def area_flow_gravity_model(spark: SparkSession, folder: str, target: str | None
     model.report().write.parquet(f"{target}/report")
     model.flows.write.parquet(f"{target}/flows")
     return spark.read.parquet(f"{target}/flows")
+
+
+def shipment_version_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """All versions of all shipments: the survey's own files first, then the correction files that extend them.
+
+    The history is kept in ``table``, or in a new folder under the session's checkpoint folder.
+    """
+    table = table or run_folder(spark, "shipment-history")
+    rows = read_shipments(spark, folder)
+    extend_history(spark, table, rows.where(~staging.is_revision()), 0)
+    extend_history(spark, table, rows.where(staging.is_revision()), 1)
+    return read_history(spark, table)
