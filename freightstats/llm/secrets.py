@@ -9,6 +9,8 @@ expressions and Spark's own forest; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightstats.llm.stored import stored
+
 #: Words that often stand before a credential, and path parts of texts that show invented ones.
 SECRET_WORDS = r"(?i)secret|token|passw|passphrase|pwd|key|auth|credential|bearer"
 #: A word that assigns a value to such a name, and the end of what stands before a value on its own.
@@ -42,18 +46,22 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     ``before`` (two) and ``after``. NULL texts have none.
     """
     words = F.split(F.col(text), r"[\x20\x09-\x0D]+")
-    long = lambda w: (F.length(w) >= least_length) & w.rlike("[0-9]")
-    # Each word beside the two before it: "password = x" has the sign on its own.
-    before = lambda k: F.concat_ws(" ", F.get(words, k - 2), F.get(words, k - 1))
-    assigned = lambda w, k: (w != "") & (w.rlike(ASSIGNING) | before(k).rlike(ASSIGNED_TO))
-    found = F.filter(F.transform(words, lambda w, k: F.when(long(w) | assigned(w, k), k)), lambda k: k.isNotNull())
-    rows = docs.select(F.col(key).alias(key), F.col(path).cast("string").alias("path"), words.alias("words"), found.alias("found")).where(F.size("found") > 0)
-    word = lambda k: F.coalesce(F.get("words", k), F.lit(""))
-    at = F.col("at")
-    bare = F.regexp_replace(word(at), r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", "")
-    return rows.select(key, "path", "words", F.explode("found").alias("at")).select(
-        key, "path", "at", F.when(bare == "", word(at)).otherwise(bare).alias("candidate"),
-        F.concat_ws(" ", word(at - 2), word(at - 1)).alias("before"), word(at + 1).alias("after"),
+    # Every word beside its neighbours, from copies of the array moved by a place: one pass, however long the text.
+    gap = F.lit(None).cast("string")
+    beside = F.arrays_zip(
+        F.sequence(F.lit(0), F.size(words) - 1).alias("at"), words.alias("word"), F.concat(F.array(gap), words).alias("one_before"),
+        F.concat(F.array(gap, gap), words).alias("two_before"), F.slice(words, F.lit(2), F.size(words)).alias("after"),
+    )
+    before = lambda w: F.concat_ws(" ", w["two_before"], w["one_before"])
+    long = lambda w: (F.length(w["word"]) >= least_length) & w["word"].rlike("[0-9]")
+    assigned = lambda w: (w["word"] != "") & (w["word"].rlike(ASSIGNING) | before(w).rlike(ASSIGNED_TO))
+    found = F.filter(beside, lambda w: w["at"].isNotNull() & (long(w) | assigned(w)))
+    rows = docs.select(F.col(key).alias(key), F.col(path).cast("string").alias("path"), F.explode(found).alias("_found"))
+    word, field = F.col("_found.word"), F.col("_found")
+    bare = F.regexp_replace(word, r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$", "")
+    return rows.select(
+        key, "path", "_found.at", F.when(bare == "", word).otherwise(bare).alias("candidate"),
+        before(field).alias("before"), F.coalesce("_found.after", F.lit("")).alias("after"),
     )
 
 
@@ -86,16 +94,38 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.select("*", *(value.cast("double").alias(name) for name, value in values.items()))
 
 
-def fit_forest(labelled: DataFrame, most_findings: int = 20_000, trees: int = 20, depth: int = 6) -> PipelineModel:
-    """A forest from findings with features and a boolean ``is_secret``; at most ``most_findings`` of them, by hash."""
+def fit_forest(labelled: DataFrame, most_findings: int = 20_000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
+    """A forest from findings with features and a boolean ``is_secret``; at most ``most_findings`` of them, by hash.
+
+    Without findings there is no forest.
+    """
     sample = labelled.select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("candidate", "before").alias("_draw"))
-    sample = sample.orderBy("_draw").limit(most_findings)
+    sample = stored(sample.orderBy("_draw").limit(most_findings), "labelled-findings")
+    if sample.isEmpty():
+        return None
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featuresCol="features", labelCol="label")
     return PipelineModel([assemble, forest.fit(assemble.transform(sample))])
 
 
-def judged(found: DataFrame, forest: PipelineModel, least_score: float = 0.5) -> DataFrame:
-    """Adds ``score`` (the forest's probability of a real secret) and ``is_secret``."""
-    score = vector_to_array(F.col("probability"))[1]
-    return forest.transform(found).withColumn("score", score).withColumn("is_secret", F.col("score") >= least_score).drop("features", "rawPrediction", "probability", "prediction", *FEATURES)
+def judged(found: DataFrame, forest: PipelineModel | None, least_score: float = 0.5) -> DataFrame:
+    """Adds ``score`` (the forest's probability of a real secret) and ``is_secret``.
+
+    All candidates score 0 without a forest, or with one that was shown no secrets.
+    """
+    if forest is None:
+        scored = found.withColumn("score", F.lit(0.0))
+    else:
+        scored = forest.transform(found).withColumn("score", F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0)))
+    return scored.withColumn("is_secret", F.col("score") >= least_score).drop("features", "rawPrediction", "probability", "prediction", *FEATURES)
+
+
+def find_secrets(docs: DataFrame, label: Callable[[DataFrame], DataFrame], key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+    """Every candidate of every document with the verdict of a forest trained on some of them.
+
+    ``label`` takes the candidates and returns those that are reviewed, with a
+    boolean ``is_secret``. Candidates are written to the session's shared folder
+    once, for training and scoring.
+    """
+    found = stored(with_features(candidates(docs, key, text, path), frequent_words(docs, text)), "secret-candidates")
+    return judged(found, fit_forest(label(found)))
