@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightstats.llm.stored import short_lived_shuffles
 from freightstats.session import run_folder
 
 
@@ -36,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before, turn = None, 0
     while True:
-        now.write.parquet(f"{folder}/{turn}")
+        with short_lived_shuffles(spark):
+            now.write.parquet(f"{folder}/{turn}")
         now = spark.read.parquet(f"{folder}/{turn}")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:

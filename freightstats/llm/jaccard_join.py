@@ -7,8 +7,12 @@ same n-grams in all but k of them, and hashing partitions gives the sets common
 signatures. Each set keeps its k + 1 partitions with the rarest contents: one of
 them is still common to both, and passages that many documents share bring
 together only documents that hold little else. Sets that share signatures,
-directly or through others, form a neighbourhood; every pair within it is then
-compared exactly.
+directly or through others, form a neighbourhood.
+
+Within it, pairs are first compared by sketches of about a byte per n-gram or
+less. Sets whose sketches differ in more places than similar sets could are not
+linked, so neighbourhoods fall apart into small ones. Only what remains sends
+its texts, which are then compared exactly, every pair.
 
 N-grams are compared as 64-bit hashes, and equal sets as one 64-bit hash.
 """
@@ -71,6 +75,39 @@ def set_hash(grams: np.ndarray) -> int | None:
     return number - ((number >> 63) << 64) if len(grams) else None
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """One byte for each partition of a sorted set: the sum of the n-grams in it.
+
+    There are as many partitions as the power of two up to the set's size. An
+    n-gram that only one of two sets has changes one byte at most, and adding up
+    neighbours gives the sketch of half as many partitions.
+    """
+    if not len(grams):
+        return b""
+    level = len(grams).bit_length() - 1
+    part = (grams >> np.uint64(64 - level)).astype(np.int64) if level else np.zeros(len(grams), dtype=np.int64)
+    return np.bincount(part, weights=(mixed(grams) & np.uint64(255)).astype(float), minlength=1 << level).astype(np.int64).astype(np.uint8).tobytes()
+
+
+def sketches_allow(sketches: list[bytes], sizes: np.ndarray, percent: int, most_bytes: int = 1 << 24) -> np.ndarray:
+    """Which pairs of sets may reach the similarity, as a square of booleans. Pairs that do reach it always may."""
+    length, out = np.array([len(s) for s in sketches]), np.zeros((len(sketches),) * 2, dtype=bool)
+    for parts in np.unique(length):
+        own, others = np.flatnonzero(length == parts), np.flatnonzero(length >= parts)
+        rows = {k: np.frombuffer(sketches[k], dtype=np.uint8) for k in others}
+        folded = np.stack([r if len(r) == parts else r.reshape(parts, -1).sum(1, dtype=np.uint8) for r in rows.values()])
+        mine = folded[np.searchsorted(others, own)]
+        differ = np.zeros((len(own), len(others)), dtype=np.int64)
+        step = max(1, most_bytes // (len(own) * len(others)))
+        for first in range(0, parts, step):
+            part = slice(first, first + step)
+            differ += (mine[:, None, part] != folded[None, :, part]).sum(2)
+        both = sizes[own][:, None] + sizes[others][None, :]
+        out[np.ix_(own, others)] = differ * (100 + percent) <= both * (100 - percent)
+    # The intersection is no larger than the smaller set, the union no smaller than the larger one.
+    return (out | out.T) & (100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes))
+
+
 @lru_cache(maxsize=4)
 def size_bands(percent: int) -> np.ndarray:
     """The largest set size of each band; similar sets lie in the same or neighbouring bands."""
@@ -130,15 +167,16 @@ def signatures(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarra
 
 
 def _hashed_sets(rows: DataFrame, width: int) -> DataFrame:
-    """``key``, ``n_shingles`` and ``set`` (its hash; NULL when empty) of each document."""
+    """``key``, ``n_shingles``, ``set`` (its hash; NULL when empty) and ``sketch`` of each document."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), width)
             sizes, hashes = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_hash(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), sizes, hashes], names=["key", "n_shingles", "set"])
+            sketches = pa.array([sketch(s) for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), sizes, hashes, sketches], names=["key", "n_shingles", "set", "sketch"])
 
-    out = T.StructType([rows.schema["key"], T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType())])
+    out = T.StructType([rows.schema["key"]]).add("n_shingles", "long").add("set", "long").add("sketch", "binary")
     return rows.mapInArrow(name, out)
 
 
@@ -216,6 +254,18 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
     return placed.join(sides, ["component", "block"])
 
 
+def _possible_links(placed: DataFrame, percent: int) -> DataFrame:
+    """Compare the sketches of all sets that meet in a task; returns enough links to connect sets that may be similar."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        name, sizes = group.column("set").to_numpy(), group.column("n_shingles").to_numpy()
+        links = spanning_links(sketches_allow(group.column("sketch").to_pylist(), sizes, percent))
+        a, b = (np.array([link[side] for link in links], dtype=np.int64) for side in (0, 1))
+        return pa.table({"a": name[a], "b": name[b]})
+
+    return placed.groupBy("component", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def _links(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare all sets that meet in a task; returns enough links to connect them."""
 
@@ -250,16 +300,17 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
 
     hub = F.min("set").over(Window.partitionBy("signature"))
     near = _signatures(rows, width, percent).select(F.col("set").alias("a"), hub.alias("b")).where("a <> b").distinct()
-    members = connected_components(near).withColumnRenamed("node", "set")
-    one_each = sets.groupBy("set", "n_shingles").agg(F.min("key").alias("key"))
-    members = stored(members.join(one_each, "set"), "neighbours")
+    one_each = sets.groupBy("set", "n_shingles").agg(F.min("key").alias("key"), F.min("sketch").alias("sketch"))
+    members = stored(connected_components(near).withColumnRenamed("node", "set").join(one_each, "set"), "neighbours")
+    possible = connected_components(_possible_links(_blocks(members.drop("key"), percent), percent))
+    members = stored(members.select("set", "n_shingles", "key").join(possible.withColumnRenamed("node", "set"), "set"), "near-neighbours")
 
     # Texts join last, so that they travel only once before they meet.
     placed = _blocks(members, percent).select("key", "set", "component", "x", "y")
     texts = rows.withColumnRenamed("key", "_key").join(placed, F.col("_key").eqNullSafe(F.col("key"))).drop("_key", "key")
     found = connected_components(_links(texts, width, percent))
 
-    placed = sets.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    placed = sets.drop("sketch").join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
         F.col("key").alias(key), "n_shingles", F.when(F.col("component").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")
@@ -270,8 +321,14 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     """The rows of ``docs``, all columns kept, that stay when each component of near-duplicates keeps one.
 
     Rows are told apart by a hash of key and text, so rows with a NULL or
-    repeated key are judged by their own text; the smallest hash stays.
+    repeated key are judged by their own text; the smallest hash stays, and one
+    row of those that repeat it.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("id"), F.col(text).alias("text"))
     gone = linked_documents(rows, "id", "text", width, percent).where("component_id <> id").select(F.col("id").alias("gone"))
-    return rows.join(stored(gone, "similar"), F.col("id") == F.col("gone"), "left_anti").select("row.*")
+    left = rows.join(stored(gone, "similar"), F.col("id") == F.col("gone"), "left_anti")
+    repeated = stored(docs.groupBy(F.xxhash64(key, text).alias("repeated")).count().where("count > 1").select("repeated"), "repeated-rows")
+    if not repeated.isEmpty():
+        again = F.col("id") == F.col("repeated")
+        left = left.join(repeated, again, "left_anti").unionByName(left.join(repeated, again, "left_semi").dropDuplicates(["id"]))
+    return left.select("row.*")

@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from freightstats.session import run_folder
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession):
+    """Queries that end within delete their shuffle files at once; for those whose results are written and read again."""
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """The table written to a new folder in the session's shared folder, and read from there.
 
@@ -14,5 +30,6 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     and Spark plans joins by the size that the table really has.
     """
     folder = run_folder(table.sparkSession, name)
-    table.write.parquet(folder)
+    with short_lived_shuffles(table.sparkSession):
+        table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)

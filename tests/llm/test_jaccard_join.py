@@ -95,3 +95,28 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(900, 901), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{k: 0 for k in range(201)}, 900: 900, 901: 900}
+
+
+def test_sketches_never_part_similar_sets():
+    draw, passed, apart = np.random.default_rng(8), 0, 0
+    for _ in range(300):
+        size = int(draw.choice([1, 2, 7, 10, 33, 64, 300, 2000]))
+        one = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        other = np.unique(np.r_[one[draw.random(len(one)) > draw.choice([0.02, 0.1, 0.9])], draw.integers(0, 1 << 63, size // 15, dtype=np.uint64)])
+        if not len(other):
+            continue
+        common = len(np.intersect1d(one, other))
+        allowed = jaccard_join.sketches_allow([jaccard_join.sketch(one), jaccard_join.sketch(other)], np.array([len(one), len(other)]), 80, most_bytes=64)
+        if 100 * common >= 80 * (len(one) + len(other) - common):
+            passed += 1
+            assert allowed.all()
+        apart += not allowed[0, 1]
+    assert passed > 50 and apart > 50
+
+
+def test_one_row_stays_of_each_group(spark):
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(1, text, 5), (1, text, 5), (2, text + " end", 6), (3, "alone", 7), (3, "alone", 8), (None, None, 9)]
+    left = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string, id int"))
+    assert left.columns == ["doc_id", "text", "id"]
+    assert sorted((r.text or "")[:5] for r in left.collect()) == ["", "alone", "w0 w1"]

@@ -47,6 +47,8 @@ def test_equal_texts_are_grouped_even_where_digests_collide(spark, digest):
     assert len(found) == len(texts) and {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == want
     left = exact_dedup.drop_duplicates(docs_of(spark, texts, keep_id=texts), digest=digest)
     assert left.columns == ["doc_id", "text", "keep_id"] and left.count() == len(groups)
+    twice = docs_of(spark, texts).union(docs_of(spark, texts)).union(docs_of(spark, ["new", "new"]).selectExpr("CAST(NULL AS LONG)", "text"))
+    assert exact_dedup.drop_duplicates(twice, digest=digest).count() == len(groups) + 1
 
 
 def test_targets_stop_at_three_times_the_source(spark):
