@@ -325,6 +325,8 @@ def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, voc
     flat = pa.schema({"row": pa.int64(), "context": pa.int64(), "is_unseen": pa.bool_(), "own": struct})
     events = docs.mapInArrow(send, "slice long, part long, row array<long>, length array<int>, code array<int>, other array<long>")
     by_slice = events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
+    # Written, so that the pairs' way to the counts and the sums' way back never take up disk together.
+    by_slice = stored(by_slice, "slice-sums")
     spread = by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)).join(contexts.drop("n"), "context", "left")
     weight = F.when(F.col("is_unseen"), F.col("unseen")).when(~F.col("is_unseen"), F.col("seen"))
     own = [F.sum(f"own.{c}").alias(c) for c in measures[:-1]]
