@@ -18,7 +18,9 @@ from freightstats.operators.clustering import cluster_areas
 from freightstats.operators.current import current_as_of, current_rows
 from freightstats.operators.gravity import area_flows, fit_gravity
 from freightstats.operators.lookups import enrich
-from freightstats.plans import analyses, estimation, reports, workbook
+from freightstats.operators.similar_shipments import similar_shipments
+from freightstats.plans import analyses, estimation, presentation, reports, workbook
+from freightstats.plans.direct_errors import direct_and_modelled_errors as errors_side_by_side
 from freightstats.session import run_folder
 from freightstats.sources import staging
 from freightstats.sources.csv import read_code_csv, read_shipments_csv
@@ -473,3 +475,24 @@ def shipment_version_history(spark: SparkSession, folder: str, table: str | None
     extend_history(spark, table, rows.where(~staging.is_revision()), 0)
     extend_history(spark, table, rows.where(staging.is_revision()), 1)
     return read_history(spark, table)
+
+
+def _stored_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Current rows written once, for jobs that read them several times."""
+    target = run_folder(spark, name)
+    current(spark, folder).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def direct_and_modelled_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return errors_side_by_side(_stored_current(spark, folder, "current-shipments"))
+
+
+def shipments_repeated_under_new_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_shipments(current(spark, folder))
+
+
+def report_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 rows of the seven reports that are ordered by a measure."""
+    rows = _stored_current(spark, folder, "current-shipments")
+    return presentation.report_previews(rows, _codes(spark, folder, "commodity_codes"), _codes(spark, folder, "state_codes"))
