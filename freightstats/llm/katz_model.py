@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from freightstats.llm.stored import stored
+from freightstats.llm.stored import passing, stored
 from freightstats.llm.words import LOWER, as_signed, find_words, hash_spans, mixed, slices, text_bytes
 
 #: The hashes that stand for the end of a text, which counts as a word, and for its start, which is only a context.
@@ -325,16 +325,17 @@ def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, voc
     flat = pa.schema({"row": pa.int64(), "context": pa.int64(), "is_unseen": pa.bool_(), "own": struct})
     events = docs.mapInArrow(send, "slice long, part long, row array<long>, length array<int>, code array<int>, other array<long>")
     by_slice = events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
-    # Written, so that the pairs' way to the counts and the sums' way back never take up disk together.
-    by_slice = stored(by_slice, "slice-sums")
-    spread = by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)).join(contexts.drop("n"), "context", "left")
+    # Written in two steps, so that the pairs' way to the counts, the sums' way back and the join never take up disk together.
+    with passing(by_slice, "slice-sums") as by_slice:
+        spread = stored(by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)), "row-sums")
+    spread = spread.join(contexts.drop("n"), "context", "left")
     weight = F.when(F.col("is_unseen"), F.col("unseen")).when(~F.col("is_unseen"), F.col("seen"))
     own = [F.sum(f"own.{c}").alias(c) for c in measures[:-1]]
     return spread.groupBy("row").agg(*own, (F.sum("own.score") + F.coalesce(F.sum(weight), F.lit(0.0))).alias("score"))
 
 
 def scored_texts(
-    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", most_words: int = 60_000, part_tokens: int = 4_000_000
+    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", most_words: int = 60_000, part_tokens: int = 2_000_000
 ) -> DataFrame:
     """The log10 probability of every whole text under a model of the texts in ``training``.
 

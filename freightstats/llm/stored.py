@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,3 +34,14 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     with short_lived_shuffles(table.sparkSession):
         table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+@contextmanager
+def passing(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As :func:`stored`, but the new folder is deleted at the end. What is made of the table within must be stored by then."""
+    folder = run_folder(table.sparkSession, name)
+    with short_lived_shuffles(table.sparkSession):
+        table.write.parquet(folder)
+    yield table.sparkSession.read.schema(table.schema).parquet(folder)
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
