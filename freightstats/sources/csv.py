@@ -9,7 +9,7 @@ underscores, and cast to fixed types; no inference pass runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -21,14 +21,29 @@ def _plain(header: str) -> str:
     return header.strip("\ufeff ").replace("_", "").lower()
 
 
-def _read(spark: SparkSession, path: str, fields: list[StructField]) -> DataFrame:
-    """The file's text columns under the names and types of ``fields``, and its ``_metadata``."""
-    lines = spark.read.csv(path, header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+#: Quotes within text are doubled, blanks at its ends belong to it, and only NULL is written without quotes.
+DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What the reader puts for quotes without text between them, which it would otherwise take for NULL.
+EMPTY = "\u0001"
+
+
+def _read(spark: SparkSession, path: str, fields: list[StructField], line_breaks: bool = False) -> DataFrame:
+    """The file's text columns under the names and types of ``fields``, and its ``_metadata``.
+
+    With ``line_breaks``, quoted text may hold some; one task then reads each file.
+    """
+    lines = spark.read.options(**DIALECT, emptyValue=EMPTY, multiLine=line_breaks).csv(path)
     found = {_plain(c): c for c in lines.columns}
     missing = [f.name for f in fields if _plain(f.name) not in found]
     if missing:
         raise ValueError(f"{path} has no column for {', '.join(missing)}")
-    return lines.select(*(F.col(f"`{found[_plain(f.name)]}`").cast(f.dataType).alias(f.name) for f in fields), "_metadata")
+
+    def value(field: StructField) -> Column:
+        text = F.col(f"`{found[_plain(field.name)]}`")
+        empty = F.lit("" if field.dataType.simpleString() == "string" else None)
+        return F.when(text == EMPTY, empty).otherwise(text).cast(field.dataType).alias(field.name)
+
+    return lines.select(*map(value, fields), "_metadata")
 
 
 def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +59,7 @@ def read_shipments_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_code_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One published code table CSV, renamed and typed like the staged table."""
-    return _read(spark, path, schemas.CODE_TABLES[name][0].fields).drop("_metadata")
+    return _read(spark, path, schemas.CODE_TABLES[name][0].fields, line_breaks=True).drop("_metadata")
 
 
 def stage_dataset(dataset: Dataset, target: str, partition_by: dict[str, list[str]] | None = None) -> None:
@@ -57,3 +72,44 @@ def stage_dataset(dataset: Dataset, target: str, partition_by: dict[str, list[st
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(table_path(target, name))
+
+
+def land_files(spark: SparkSession, files: dict[str, str], target: str) -> DataFrame:
+    """Land the survey's CSV files (by table name) under ``target`` and describe every column of what landed.
+
+    Landing a file again replaces its table. Returns one row per table and
+    column: its type, rows, filled and distinct values, the ``total`` of numbers
+    and the ``n_characters`` of text.
+    """
+    out = None
+    for name, path in files.items():
+        table = read_shipments_csv(spark, path).drop("src_file", "loaded_at") if name == "shipments" else read_code_csv(spark, path, name)
+        table.write.mode("overwrite").parquet(table_path(target, name))
+        found = column_profile(spark.read.schema(table.schema).parquet(table_path(target, name))).select(F.lit(name).alias("table_name"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """Counts, distinct values and sums of every column.
+
+    Equal values are counted together first, so that tasks exchange distinct
+    values and not rows.
+    """
+    fields = [(f.name, f.dataType.simpleString()) for f in table.schema]
+    is_text = {name: kind == "string" for name, kind in fields}
+    cell = lambda c: F.struct(
+        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+        (F.lit(None) if is_text[c] else F.col(c)).cast("double").alias("number"),
+    )
+    cells = table.select(F.explode(F.array(*(cell(c) for c, _ in fields))).alias("cell")).groupBy("cell.column_name", "cell.value", "cell.number").agg(F.count("*").alias("n"))
+    sums = cells.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"), F.count("value").alias("n_distinct"),
+        F.sum(F.col("number") * F.col("n")).alias("total"), F.sum(F.length("value") * F.col("n")).alias("n_characters"),
+    )
+    columns = table.sparkSession.createDataFrame(fields, "column_name string, column_type string")
+    text, or_none = F.col("column_type") == "string", lambda c: F.coalesce(c, F.lit(0))
+    return columns.join(sums, "column_name", "left").select(
+        "column_name", "column_type", *(or_none(F.col(c)).alias(c) for c in ("n_rows", "n_filled", "n_distinct")),
+        F.when(~text, or_none(F.col("total"))).alias("total"), F.when(text, or_none(F.col("n_characters"))).alias("n_characters"),
+    )

@@ -1,6 +1,6 @@
 """Code table CSVs as published: byte-order mark, CRLF, quoted commas, kept blanks."""
 
-from freightstats.sources.csv import read_code_csv, read_shipments_csv, stage_dataset
+from freightstats.sources.csv import DIALECT, land_files, read_code_csv, read_shipments_csv, stage_dataset
 from freightstats.sources.tables import load_dataset, read_shipments
 
 from .conftest import dataset
@@ -28,9 +28,7 @@ def test_area_csv_keeps_template_state_code(spark, scratch):
 
 def test_shipments_csv_round_trip(spark, scratch):
     src = read_shipments(spark, dataset("sf0.001")).drop("src_file", "loaded_at")
-    # The writer trims blanks unless told not to; flags as received keep them.
-    writer = src.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-    writer.option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/ship.txt")
+    src.write.options(**DIALECT).csv(f"{scratch}/ship.txt")
     back = read_shipments_csv(spark, f"{scratch}/ship.txt").drop("src_file", "loaded_at")
     assert sorted(map(str, back.collect())) == sorted(map(str, src.collect()))
 
@@ -41,3 +39,25 @@ def test_stage_dataset_lands_every_table(spark, scratch):
     again = load_dataset(spark, f"{scratch}/staged")
     assert again.shipments.count() == ds.shipments.count()
     assert again.state_codes.count() == ds.state_codes.count()
+
+
+def test_landed_files_keep_every_value(spark, scratch):
+    # Made-up labels with all that may go wrong on the way through a file.
+    labels = ["a, b", ' "quoted" ', "two\nlines\r\nand more", "", None, "ends in \\", "é"]
+    codes = spark.createDataFrame([(label, k) for k, label in enumerate(labels)], "Description string, MODE_CODE int")
+    for _ in range(2):
+        codes.write.mode("overwrite").options(**DIALECT).csv(f"{scratch}/modes.csv")
+        found = {r.column_name: r for r in land_files(spark, {"mode_codes": f"{scratch}/modes.csv"}, f"{scratch}/landed").collect()}
+        landed = {r.mode_code: r.description for r in spark.read.parquet(f"{scratch}/landed/mode_codes.parquet").collect()}
+        assert landed == dict(enumerate(labels))
+    text, number = found["description"], found["mode_code"]
+    assert (text.table_name, text.column_type, text.n_rows, text.n_filled, text.n_distinct, text.total) == ("mode_codes", "string", 7, 6, 6, None)
+    assert text.n_characters == sum(len(label or "") for label in labels)
+    assert (number.column_type, number.n_distinct, number.total, number.n_characters) == ("int", 7, 21.0, None)
+
+
+def test_an_empty_file_lands_as_an_empty_table(spark, scratch):
+    with open(f"{scratch}/states.csv", "w", encoding="utf-8") as file:
+        file.write("Code,State\r\n")
+    found = land_files(spark, {"state_codes": f"{scratch}/states.csv"}, f"{scratch}/landed").collect()
+    assert sorted((r.column_name, r.n_rows, r.total, r.n_characters) for r in found) == [("code", 0, 0.0, None), ("state", 0, None, 0)]
