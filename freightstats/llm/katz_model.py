@@ -34,6 +34,8 @@ END, START = 1, 2
 MOST_DISCOUNTED = 5
 SLICE_BYTES = 4 << 20
 ROW_BIGRAMS = 1 << 19
+#: Documents are scored in so many turns, which bounds the share of all word pairs that is on its way at once.
+PASSES = 2
 
 
 class Vocabulary(NamedTuple):
@@ -323,11 +325,15 @@ def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, voc
     sums = pa.schema({"slice": pa.int64(), "row": pa.list_(pa.int64()), **list_of, "rare_row": pa.list_(pa.int64()), "context": pa.list_(pa.int64()), "is_unseen": pa.list_(pa.bool_())})
     struct = pa.struct({c: pa.int64() if c in counted else pa.float64() for c in measures})
     flat = pa.schema({"row": pa.int64(), "context": pa.int64(), "is_unseen": pa.bool_(), "own": struct})
-    events = docs.mapInArrow(send, "slice long, part long, row array<long>, length array<int>, code array<int>, other array<long>")
-    by_slice = events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
-    # Written in two steps, so that the pairs' way to the counts, the sums' way back and the join never take up disk together.
-    with passing(by_slice, "slice-sums") as by_slice:
-        spread = stored(by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)), "row-sums")
+    spread = None
+    for turn in range(PASSES):
+        some = docs.where(F.pmod("row", F.lit(PASSES)) == turn)
+        events = some.mapInArrow(send, "slice long, part long, row array<long>, length array<int>, code array<int>, other array<long>")
+        by_slice = events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
+        # Written in two steps, so that the pairs' way to the counts, the sums' way back and the join never take up disk together.
+        with passing(by_slice, "slice-sums") as by_slice:
+            found = stored(by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)), "row-sums")
+        spread = found if spread is None else spread.unionByName(found)
     spread = spread.join(contexts.drop("n"), "context", "left")
     weight = F.when(F.col("is_unseen"), F.col("unseen")).when(~F.col("is_unseen"), F.col("seen"))
     own = [F.sum(f"own.{c}").alias(c) for c in measures[:-1]]
