@@ -136,10 +136,12 @@ def recurring_lines(
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Each document's key, its ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
-    One row per row of ``docs``. A NULL text stays NULL, with no lines.
+    One row per row of ``docs``. A NULL text stays NULL, with no lines. Rows are
+    told apart by a hash of key and text, so texts that share a key count apart.
     """
-    gone = recurring_lines(docs, key, text, **options).groupBy(F.col(key).alias("_key")).agg(F.collect_set("line").alias("gone"))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(gone, F.col("key").eqNullSafe(F.col("_key")), "left")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
+    gone = recurring_lines(rows, "row", "text", **options).groupBy("row").agg(F.collect_set("line").alias("gone"))
+    rows = rows.join(gone, "row", "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, k: ~F.array_contains("gone", k))
     left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

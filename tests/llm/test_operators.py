@@ -120,6 +120,13 @@ def test_short_lines_recur_word_for_word(spark):
     assert found == {k: t.replace("\nAll rights reserved.\nHome", "") for k, t in enumerate(texts)}
 
 
+def test_texts_that_share_a_key_lose_only_their_own_lines(spark):
+    rows = [(k, f"text {'abcde'[k]}\nAll rights reserved.") for k in range(5)] + [(0, "first\nsecond"), (0, "first\nsecond")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_templates.drop_recurring_lines(docs).collect())
+    assert found == sorted([*((k, f"text {'abcde'[k]}") for k in range(5)), *rows[5:]])
+
+
 def test_long_lines_recur_from_two_documents_on(spark):
     passage, shorter = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("w", 51), ("v", 50)))
     texts = [f"one\n{passage}\n{shorter}", f"{passage}\ntwo\n{shorter}", f"{passage} more", passage.replace("w7 ", "w8 ")]
