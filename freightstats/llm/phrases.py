@@ -29,7 +29,7 @@ from freightstats.llm.words import AS_IS, LOWER, as_signed, find_words, hash_spa
 ENDING = np.zeros(256, dtype=bool)
 ENDING[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 AS_BLANK = np.where(ENDING, np.uint8(0x20), AS_IS)
-SHARD_WORDS = 1_900_000
+SHARD_WORDS = 1_300_000
 SLICE_BYTES = 4 << 20
 
 ARRAYS = {name: np.uint64 if name == "symbols" else np.int32 for name in CountAutomaton._fields}
@@ -37,6 +37,16 @@ PART = "part int, symbol array<long>, n array<long>, lang array<string>, word ar
 COUNTED = "words int, lang string, word string, first long, second long, third long, n long, n_first_two long"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on: the last are mostly zero and compress to nothing."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def text_words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """The symbols of all words, whether the next word is in the same piece, and ``symbol``, ``lang`` and ``word`` of each distinct one."""
     data, offsets = text_bytes(texts)
@@ -74,7 +84,7 @@ def _parts(symbols: np.ndarray, joined: np.ndarray, own: int, names: pa.Table, r
             continue
         own_words = spelling.slice(first, last - first)
         piece = pieces.get(k)
-        arrays = {name: getattr(piece, name).astype(kind).tobytes() if piece else None for name, kind in ARRAYS.items()}
+        arrays = {name: packed(getattr(piece, name).astype(kind)) if piece else None for name, kind in ARRAYS.items()}
         at = counted[order[first:last]]
         rows.append({"part": k, "symbol": as_signed(whole.symbols[at]), "n": counts[at], "lang": own_words["lang"].to_pylist(), "word": own_words["word"].to_pylist(), **arrays})
     return pa.RecordBatch.from_pylist(rows, schema=PART_ARROW)
@@ -92,7 +102,7 @@ def _rows(words: int, n: np.ndarray, **columns) -> pa.Table:
     return pa.table([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(n), f.type) for f in COUNTED_ARROW], schema=COUNTED_ARROW)
 
 
-def count_phrases(docs: DataFrame, least_count: int, range_bytes: int = 16 << 20) -> DataFrame:
+def count_phrases(docs: DataFrame, least_count: int, range_bytes: int = 8 << 20) -> DataFrame:
     """Words and phrases of ``docs`` (``text``, ``lang``) that occur ``least_count`` times or more in their language.
 
     ``words`` tells a row's length in words; ``first``, ``second`` and
@@ -135,7 +145,7 @@ def count_phrases(docs: DataFrame, least_count: int, range_bytes: int = 16 << 20
         ]
         pieces = parts.select(list(ARRAYS)).filter(pc.is_valid(parts["symbols"])).to_pylist()
         if pieces:
-            whole = count_automaton.union([CountAutomaton(*(np.frombuffer(p[name], kind) for name, kind in ARRAYS.items())) for p in pieces])
+            whole = count_automaton.union([CountAutomaton(*(unpacked(p[name], kind) for name, kind in ARRAYS.items())) for p in pieces])
             pair, third, weight = whole.phrases()
             n_pair = np.bincount(pair, weights=weight, minlength=len(whole.first)).astype(np.int64)
             name = as_signed(whole.symbols)
