@@ -19,7 +19,7 @@ from freightstats.operators.current import current_as_of, current_rows
 from freightstats.operators.gravity import area_flows, fit_gravity
 from freightstats.operators.lookups import enrich
 from freightstats.operators.similar_shipments import similar_shipments
-from freightstats.plans import analyses, estimation, presentation, reports, workbook
+from freightstats.plans import analyses, disclosure, estimation, presentation, reports, workbook
 from freightstats.plans.direct_errors import direct_and_modelled_errors as errors_side_by_side
 from freightstats.session import run_folder
 from freightstats.sources import staging
@@ -238,6 +238,10 @@ def small_cell_suppression(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.small_cell_suppression(current(spark, folder))
 
 
+def complementary_cell_suppression(spark: SparkSession, folder: str) -> DataFrame:
+    return disclosure.complementary_cell_suppression(current(spark, folder))
+
+
 def intrastate_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.intrastate_share_by_state(current(spark, folder))
 
@@ -496,3 +500,8 @@ def report_previews(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 rows of the seven reports that are ordered by a measure."""
     rows = _stored_current(spark, folder, "current-shipments")
     return presentation.report_previews(rows, _codes(spark, folder, "commodity_codes"), _codes(spark, folder, "state_codes"))
+
+
+def publish_survey_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates and their modelled errors by mode, commodity and origin state, as text for print."""
+    return presentation.survey_tables(current(spark, folder))

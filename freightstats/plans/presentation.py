@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightstats.functions.measures import SUMMARY_COLUMNS
+from freightstats.functions.error_models import error_columns
+from freightstats.functions.measures import SUMMARY_COLUMNS, finish_summary, summary_parts
+from freightstats.functions.text import two_decimals_text
 from freightstats.plans import reports
 
 
@@ -39,3 +41,23 @@ def report_previews(current: DataFrame, commodity_codes: DataFrame, state_codes:
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+#: The published groupings and the columns that hold their codes.
+GROUPINGS = {"mode": "mode", "commodity": "sctg", "origin": "orig_state"}
+
+
+def survey_tables(current: DataFrame) -> DataFrame:
+    """Every estimate by mode, commodity and origin state with its modelled error, as text for print.
+
+    Totals and means are whole numbers, errors (in percent) have two decimals;
+    thousands are separated by commas and halves go to the even neighbour. One
+    pass over the shipments sums all three groupings.
+    """
+    columns = list(GROUPINGS.values())
+    grouping = F.coalesce(*(F.when(F.grouping(column) == 0, name) for name, column in GROUPINGS.items()))
+    sums = finish_summary(current.groupingSets([[c] for c in columns], *columns).agg(grouping.alias("grouping"), *summary_parts()))
+    errors = error_columns(F.col("n_records"), F.col("avg_miles"))
+    cells = sums.select("grouping", F.coalesce(*(F.col(c).cast("string") for c in columns)).alias("code"), *SUMMARY_COLUMNS, *errors)
+    whole = [F.format_number(F.col(c).cast("double"), 0).alias(c) for c in SUMMARY_COLUMNS[1:]]
+    return cells.select("grouping", "code", "n_records", *whole, *(two_decimals_text(c).alias(c) for c in cells.columns if c.startswith("cv_")))

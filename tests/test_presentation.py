@@ -28,3 +28,21 @@ def test_previews_are_the_first_rows(spark):
     for name, (_, measure, label, code) in ORDERED_REPORTS.items():
         want = getattr(jobs, name)(spark, dataset("sf0.001")).collect()[:20]
         assert [(r.position, r.label, r.code, r.n_records) for r in found[name]] == [(k, r[label], r[code] if code else None, r.n_records) for k, r in enumerate(want, 1)]
+
+
+def test_printed_tables_show_the_reports(spark):
+    folder = dataset("sf0.001")
+    printed = {(r.grouping, r.code): r for r in jobs.publish_survey_tables(spark, folder).collect()}
+    groups = {"mode": ("mode", jobs.mode_summary, jobs.error_by_mode), "commodity": ("sctg", jobs.commodity_summary, jobs.error_by_commodity), "origin": ("orig_state", jobs.origin_summary, jobs.error_by_origin)}
+    seen = 0
+    for grouping, (key, summary, errors) in groups.items():
+        for report, decimals in ((summary, 0), (errors, 2)):
+            for row in report(spark, folder).collect():
+                text = printed[grouping, None if row[key] is None else str(row[key])]
+                seen += decimals == 0
+                for name, value in row.asDict().items():
+                    if name == "n_records":
+                        assert text[name] == value
+                    elif name != key:
+                        assert text[name] == (None if value is None else f"{value:,.{decimals}f}")
+    assert seen == len(printed)
