@@ -19,7 +19,9 @@ from freightstats.operators.current import current_as_of, current_rows
 from freightstats.operators.gravity import area_flows, fit_gravity
 from freightstats.operators.lookups import enrich
 from freightstats.operators.similar_shipments import similar_shipments
-from freightstats.plans import analyses, disclosure, estimation, presentation, reports, workbook
+from freightstats.operators.small_areas import small_area_means
+from freightstats.operators.trade_regions import trade_regions
+from freightstats.plans import analyses, disclosure, estimation, presentation, release, reports, workbook
 from freightstats.plans.direct_errors import direct_and_modelled_errors as errors_side_by_side
 from freightstats.session import run_folder
 from freightstats.sources import staging
@@ -395,9 +397,16 @@ def refit_error_model(spark: SparkSession, folder: str) -> DataFrame:
     return estimation.refit_error_model(current(spark, folder))
 
 
-def weight_calibration_raking(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows with weights raked to the calibration margins (convergence is logged)."""
+def weight_calibration_raking(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Current rows with weights raked to the calibration margins.
+
+    Writes one row saying whether the margins were met, and after how many
+    cycles, to ``target/report``; ``target`` is a new folder under the session's
+    checkpoint folder when not given.
+    """
+    target = target or run_folder(spark, "calibration")
     result = rake(current(spark, folder), read_table(spark, folder, "calibration_margins"))
+    result.report().write.parquet(f"{target}/report")
     return result.weights.select("shipmt_id", "orig_state", "naics", "mode", "wgt_factor", "calibrated_weight")
 
 
@@ -505,3 +514,26 @@ def report_previews(spark: SparkSession, folder: str) -> DataFrame:
 def publish_survey_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates and their modelled errors by mode, commodity and origin state, as text for print."""
     return presentation.survey_tables(current(spark, folder))
+
+
+def small_area_mean_miles(spark: SparkSession, folder: str) -> DataFrame:
+    return small_area_means(current(spark, folder))
+
+
+def area_trade_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return trade_regions(current(spark, folder))
+
+
+def survey_release_estimates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """From landed shipments to final estimates per commodity: staged, calibrated, summed.
+
+    Writes ``staged`` (by quarter), ``quarantine`` (bad rows with their reason),
+    ``report`` (whether the margins were met, and after how many cycles) and
+    ``estimates`` to ``target``, or to a new folder under the session's checkpoint folder.
+    """
+    target = target or run_folder(spark, "survey-release")
+    staged, _ = _ingest(spark, folder, f"{target}/staged", f"{target}/quarantine")
+    result = rake(staged, read_table(spark, folder, "calibration_margins"))
+    result.report().write.parquet(f"{target}/report")
+    release.commodity_estimates(result).write.parquet(f"{target}/estimates")
+    return spark.read.parquet(f"{target}/estimates")

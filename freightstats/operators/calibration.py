@@ -33,6 +33,11 @@ class RakingResult:
     cycles: int
     max_relative_gap: float | None
 
+    def report(self) -> DataFrame:
+        """One row: whether the margins were met, after how many cycles, and the largest gap left."""
+        row = (self.converged, self.cycles, self.max_relative_gap)
+        return self.weights.sparkSession.createDataFrame([row], "margins_met boolean, cycles int, largest_gap double")
+
 
 def _targets(margins: DataFrame, margin: str) -> DataFrame:
     return margins.where(F.col("margin") == margin).select(
