@@ -21,7 +21,7 @@ from freightstats.operators.lookups import enrich
 from freightstats.operators.similar_shipments import similar_shipments
 from freightstats.operators.small_areas import small_area_means
 from freightstats.operators.trade_regions import trade_regions
-from freightstats.plans import analyses, disclosure, estimation, presentation, release, reports, workbook
+from freightstats.plans import analyses, completion, disclosure, estimation, presentation, release, reports, workbook
 from freightstats.plans.direct_errors import direct_and_modelled_errors as errors_side_by_side
 from freightstats.session import run_folder
 from freightstats.sources import staging
@@ -537,3 +537,11 @@ def survey_release_estimates(spark: SparkSession, folder: str, target: str | Non
     result.report().write.parquet(f"{target}/report")
     release.commodity_estimates(result).write.parquet(f"{target}/estimates")
     return spark.read.parquet(f"{target}/estimates")
+
+
+def project_quarter_totals(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return completion.project_quarter_totals(read_shipments(spark, folder), as_of)
+
+
+def complete_commodity_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return completion.complete_commodity_totals(current(spark, folder), _codes(spark, folder, "commodity_codes"))

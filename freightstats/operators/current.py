@@ -29,17 +29,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def current_rows(shipments: DataFrame) -> DataFrame:
+def current_rows(shipments: DataFrame, first_landed: str | None = None) -> DataFrame:
     """Exact repeats once; per non-NULL shipmt_id only its latest landing.
 
     A NULL landing time is earlier than any other; an id that has no other
-    keeps its rows.
+    keeps its rows. ``first_landed`` names a further column for the time at which
+    any version of the shipment first landed.
     """
     distinct = shipments.dropDuplicates()
     unkeyed = F.col("shipmt_id").isNull()
     spread = F.when(unkeyed, F.xxhash64(*distinct.columns))
-    latest = F.max("loaded_at").over(Window.partitionBy("shipmt_id", spread))
-    ranked = distinct.withColumn("_latest_at", latest)
+    versions = Window.partitionBy("shipmt_id", spread)
+    ranked = distinct.withColumn("_latest_at", F.max("loaded_at").over(versions))
+    if first_landed:
+        ranked = ranked.withColumn(first_landed, F.min("loaded_at").over(versions))
     return ranked.where(unkeyed | F.col("loaded_at").eqNullSafe(F.col("_latest_at"))).drop("_latest_at")
 
 

@@ -29,7 +29,7 @@ def test_held_out_error(spark, scale):
     for cell, r in found.items():
         assert r.n_records == direct[cell][1] and math.isclose(r.direct_miles, direct[cell][0], rel_tol=1e-9, abs_tol=1e-9)
         low, high = sorted((r.direct_miles, r.model_miles))
-        assert 0 <= low - 1e-9 <= r.estimated_miles <= high + 1e-9 or low == 0
+        assert r.estimated_miles >= 0 and low - 1e-9 <= r.estimated_miles <= high + 1e-9
         assert (r.check_miles is None) == (cell not in odd)
     both = odd.keys() & even.keys()
     errors = [sum((guess(cell) - even[cell][0]) ** 2 for cell in both) for guess in (lambda c: found[c].check_miles, lambda c: odd[c][0])]
