@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 UNDETERMINED = "und"
 BLOCK_BYTES = 4096
 LEVEL = 6
-SHORT_BYTES = 512
 
-#: Tables for a dictionary and a block, about 100 kB together.
-TABLES = {"window_log": 17, "hash_log": 17, "chain_log": 17}
+#: Tables for a dictionary and a block, about 100 kB together, and a search that also finds matches of four bytes.
+SEARCH = {
+    "window_log": 17, "hash_log": 17, "chain_log": 17, "search_log": 2, "min_match": 4, "strategy": zstandard.STRATEGY_BTLAZY2,
+}
 
 GUESS = T.StructType([
     T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType()),
@@ -66,9 +67,8 @@ def fit_dictionaries(
 
 
 @lru_cache(maxsize=4)
-def _compressors(dictionaries: tuple[bytes, ...], thorough: bool) -> list[zstandard.ZstdCompressor]:
-    search = {"strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "search_log": 4} if thorough else {}
-    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False, **TABLES, **search)
+def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
+    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False, **SEARCH)
     out = []
     for content in dictionaries:
         raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -78,14 +78,10 @@ def _compressors(dictionaries: tuple[bytes, ...], thorough: bool) -> list[zstand
 
 
 def compressed_sizes(text: str, dictionaries: tuple[bytes, ...]) -> list[int]:
-    """Bytes that the whole text, in lower case, takes with each dictionary.
-
-    Texts of a line or two have few matches to tell languages apart, so these
-    are searched for more thoroughly.
-    """
+    """Bytes that the whole text, in lower case, takes with each dictionary."""
     data = text.lower().encode()
     blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-    return [sum(len(c.compress(b)) for b in blocks) for c in _compressors(dictionaries, len(data) <= SHORT_BYTES)]
+    return [sum(len(c.compress(b)) for b in blocks) for c in _compressors(dictionaries)]
 
 
 def guessed(text: Column, dictionaries: dict[str, bytes], least_margin: float = 0.002) -> Column:
