@@ -23,10 +23,8 @@ UNDETERMINED = "und"
 BLOCK_BYTES = 4096
 LEVEL = 6
 
-#: Tables for a dictionary and a block, about 100 kB together, and a search that also finds matches of four bytes.
-SEARCH = {
-    "window_log": 17, "hash_log": 17, "chain_log": 17, "search_log": 2, "min_match": 4, "strategy": zstandard.STRATEGY_BTLAZY2,
-}
+#: Tables for a dictionary and a block, about 100 kB together.
+TABLES = {"window_log": 17, "hash_log": 17, "chain_log": 17}
 
 GUESS = T.StructType([
     T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType()),
@@ -68,7 +66,7 @@ def fit_dictionaries(
 
 @lru_cache(maxsize=4)
 def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
-    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False, **SEARCH)
+    settings = zstandard.ZstdCompressionParameters.from_level(LEVEL, write_content_size=False, write_dict_id=False, **TABLES)
     out = []
     for content in dictionaries:
         raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
