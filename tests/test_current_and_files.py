@@ -23,6 +23,22 @@ def test_current_rows_scan_the_table_once(spark, scratch):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_current_rows_are_dealt_out_once_and_without_unused_columns(spark, scratch):
+    shipments_df(spark, landed(NINE)).write.parquet(f"{scratch}/shipments.parquet")
+    plan = jobs.mode_summary(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    # Once by shipment and once by mode; the tasks that read the table keep no table of distinct rows.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "keys=[shipmt_id" not in plan
+
+
+def test_rows_that_differ_in_which_value_is_missing_are_no_copies(spark):
+    row = shipments_df(spark, landed(NINE)).limit(1)
+    number = F.lit(5).cast("int")
+    one = row.withColumn("shipmt_dist_gc", number).withColumn("shipmt_dist_routed", F.lit(None).cast("int"))
+    other = row.withColumn("shipmt_dist_gc", F.lit(None).cast("int")).withColumn("shipmt_dist_routed", number)
+    assert current_rows(one.union(other).union(one)).count() == 2
+
+
 @pytest.mark.parametrize("reuse", ["true", "false"])
 def test_quantiles_keep_the_null_group(spark, reuse):
     spark.conf.set("spark.sql.exchange.reuse", reuse)
