@@ -150,7 +150,9 @@ def signatures(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarra
     Similar sets differ in at most ``differ`` partitions. So when all sets rank
     their partitions by one order of contents, the first ``differ`` + 1 of one
     set and of the other have a partition in common. The order puts contents
-    with a rare n-gram first and empty partitions last.
+    with a rare n-gram first and empty partitions last. Of equally rare contents,
+    those of more n-grams come first: long texts share single phrases by chance,
+    and more of them the more texts there are.
     """
     out, size, band = [], len(grams), int(np.searchsorted(size_bands(percent), len(grams)))
     sums, seen = np.r_[np.uint64(0), np.cumsum(mixed(grams))], np.r_[counts[bucket(grams)], _EMPTY]
@@ -162,7 +164,7 @@ def signatures(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarra
         edges = np.r_[0, edges, size]
         found = mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(join_band << 40)))
         rarest = np.where(np.diff(edges) > 0, np.minimum.reduceat(seen, edges[:-1]), _EMPTY)
-        out.append(found[np.lexsort((found, rarest))[: differ + 1]])
+        out.append(found[np.lexsort((found, -np.diff(edges), rarest))[: differ + 1]])
     return np.concatenate(out) if out else grams
 
 

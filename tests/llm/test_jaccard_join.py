@@ -73,6 +73,13 @@ def test_similar_sets_always_share_a_signature():
             assert np.intersect1d(jaccard_join.signatures(one, 90, counts), jaccard_join.signatures(other, 90, counts)).size
 
 
+def test_phrases_shared_by_chance_give_long_texts_no_common_signature():
+    draw, counts = np.random.default_rng(3), np.zeros(jaccard_join.BUCKETS, dtype=np.int64)
+    shared = draw.integers(0, 1 << 63, 100, dtype=np.uint64) * np.uint64(2)
+    one, other = (np.unique(np.r_[shared, draw.integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2)]) for _ in range(2))
+    assert not np.intersect1d(jaccard_join.signatures(one, 80, counts), jaccard_join.signatures(other, 80, counts)).size
+
+
 def test_repeated_keys_null_keys_and_extra_columns(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(1, text, 0), (1, "something else entirely here", 0), (None, text + " end", 0), (7, text + " stop", 0)]
