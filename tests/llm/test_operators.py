@@ -51,6 +51,13 @@ def test_equal_texts_are_grouped_even_where_digests_collide(spark, digest):
     assert exact_dedup.drop_duplicates(twice, digest=digest).count() == len(groups) + 1
 
 
+def test_texts_are_not_read_again_to_find_equal_ones(spark, scratch):
+    docs_of(spark, ODD * 2).write.parquet(f"{scratch}/documents")
+    found = exact_dedup.duplicate_groups(spark.read.parquet(f"{scratch}/documents"))
+    assert found.count() == 2 * len(ODD)
+    assert not [f for f in found.inputFiles() if scratch in f]
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = {"a": 10, "b": 500, "c": 2000, "d": 30, "e": 0, None: 400}
     rows = [(k, " ".join(["w"] * 10), s) for s, n in sizes.items() for k in range(n // 10)] + [(0, None, "e")]
