@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +44,9 @@ BUCKETS = 1 << 20
 #: Partitions for each n-gram in which similar sets may differ.
 PARTS_PER_DIFFERENCE = 3
 
+#: Signatures meet in so many turns, which bounds the share of them that is on its way at once.
+TURNS = 2
+
 _EMPTY = np.iinfo(np.int64).max
 
 
@@ -182,9 +186,8 @@ def _hashed_sets(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(name, out)
 
 
-def _signatures(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """``set`` and ``signature`` for each signature; of equal sets that a task meets close together, only one has any."""
-    counts = rows.sparkSession.sparkContext.broadcast(bucket_counts(rows, width))
+def _signatures(rows: DataFrame, width: int, percent: int, counts: Broadcast, turn: int) -> DataFrame:
+    """``set`` and ``signature`` for each signature of a turn; of equal sets that a task meets close together, only one has any."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -192,7 +195,8 @@ def _signatures(rows: DataFrame, width: int, percent: int) -> DataFrame:
             signed = [signatures(s, percent, counts.value) for s in found.values()]
             names = np.repeat(np.array(list(found), dtype=np.int64), [len(s) for s in signed])
             of = as_signed(np.concatenate(signed)) if signed else names
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(of)], names=["set", "signature"])
+            now = of % TURNS == turn
+            yield pa.RecordBatch.from_arrays([pa.array(names[now]), pa.array(of[now])], names=["set", "signature"])
 
     return rows.select("text").mapInArrow(sign, "set long, signature long")
 
@@ -256,6 +260,16 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
     return placed.join(sides, ["component", "block"])
 
 
+def _neighbours(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` from each set to the smallest one that shares a signature with it."""
+    counts, hub = rows.sparkSession.sparkContext.broadcast(bucket_counts(rows, width)), F.min("set").over(Window.partitionBy("signature"))
+    turns = []
+    for turn in range(TURNS):
+        near = _signatures(rows, width, percent, counts, turn).select(F.col("set").alias("a"), hub.alias("b")).where("a <> b")
+        turns.append(stored(near.distinct(), "signature-links"))
+    return reduce(DataFrame.unionByName, turns)
+
+
 def _possible_links(placed: DataFrame, percent: int) -> DataFrame:
     """Compare the sketches of all sets that meet in a task; returns enough links to connect sets that may be similar."""
 
@@ -300,10 +314,8 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = stored(_hashed_sets(rows, width), "sets")
 
-    hub = F.min("set").over(Window.partitionBy("signature"))
-    near = _signatures(rows, width, percent).select(F.col("set").alias("a"), hub.alias("b")).where("a <> b").distinct()
     one_each = sets.groupBy("set", "n_shingles").agg(F.min("key").alias("key"), F.min("sketch").alias("sketch"))
-    members = stored(connected_components(near).withColumnRenamed("node", "set").join(one_each, "set"), "neighbours")
+    members = stored(connected_components(_neighbours(rows, width, percent)).withColumnRenamed("node", "set").join(one_each, "set"), "neighbours")
     possible = connected_components(_possible_links(_blocks(members.drop("key"), percent), percent))
     members = stored(members.select("set", "n_shingles", "key").join(possible.withColumnRenamed("node", "set"), "set"), "near-neighbours")
 

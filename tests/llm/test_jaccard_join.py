@@ -127,3 +127,11 @@ def test_one_row_stays_of_each_group(spark):
     left = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string, id int"))
     assert left.columns == ["doc_id", "text", "id"]
     assert sorted((r.text or "")[:5] for r in left.collect()) == ["", "alone", "w0 w1"]
+
+
+def test_each_turn_takes_its_own_part_of_the_signatures(spark):
+    rows = spark.createDataFrame([(" ".join(f"w{d}x{k}" for k in range(60)),) for d in range(20)], "text string")
+    counts = spark.sparkContext.broadcast(np.zeros(jaccard_join.BUCKETS, dtype=np.int64))
+    turns = [{tuple(r) for r in jaccard_join._signatures(rows, 3, 90, counts, turn).collect()} for turn in range(jaccard_join.TURNS)]
+    whole = {s for _, s in set.union(*turns)}
+    assert sum(map(len, turns)) == len(set.union(*turns)) and max(map(len, turns)) < 0.7 * len(whole)
