@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -63,7 +64,7 @@ class Bigrams(NamedTuple):
     numbers: np.ndarray
 
     def at(self, which: np.ndarray) -> Bigrams:
-        return Bigrams(self.hashes[which], self.numbers[which])
+        return Bigrams(np.take(self.hashes, which, axis=0), np.take(self.numbers, which, axis=0))
 
     @property
     def keys(self) -> np.ndarray:
@@ -125,15 +126,46 @@ def _part(found: Bigrams, vocabulary: Vocabulary, parts: int) -> np.ndarray:
     return (mixed(dealt_by) % np.uint64(parts)).astype(np.int64)
 
 
-def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(values)], pa.int32()), pa.array(values))
+def _by_part(part: np.ndarray, parts: int) -> np.ndarray:
+    """The order of partitions, in which bigrams of one partition keep their own."""
+    return np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts ``keys``, and where each distinct one starts in it."""
+    order = np.argsort(keys)
+    sorted_keys = keys[order]
+    return order, np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
+
+
+def _blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each cut to the next. Spark copies them at once, but lists value by value."""
+    offsets = (np.r_[cuts, len(values)] * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _values(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values in all blobs of a column."""
+    found = [np.zeros(0, dtype=dtype)]
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        _, offsets, data = chunk.buffers()
+        if len(chunk) and data:
+            offsets = np.frombuffer(offsets, dtype=np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            found.append(np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]].view(dtype))
+    return found[1] if len(found) == 2 else np.concatenate(found)
+
+
+def _starts(column: pa.Array, dtype: type) -> np.ndarray:
+    """At which of a column's values each blob starts."""
+    lengths = pc.binary_length(column).to_numpy() // np.dtype(dtype).itemsize
+    return np.cumsum(lengths) - lengths
 
 
 def _packed(found: Bigrams, cuts: np.ndarray, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
-    """Lists of both numbers in one, and of the hashes of all words without a number, in order."""
+    """Blobs of both numbers in one, and of the hashes of all words without a number, in order."""
     others = found.numbers == vocabulary.other
-    before = np.r_[0, np.cumsum(others.sum(axis=1))]
-    return _lists(np.ascontiguousarray(found.numbers).view(np.int32).ravel(), cuts), _lists(found.hashes[others], before[cuts])
+    before = np.r_[0, np.cumsum(others[:, 0].astype(np.int8) + others[:, 1])]
+    return _blobs(np.ascontiguousarray(found.numbers).view(np.int32).ravel(), cuts), _blobs(found.hashes[others], before[cuts])
 
 
 def _unpacked(code: np.ndarray, other: np.ndarray, vocabulary: Vocabulary) -> Bigrams:
@@ -143,46 +175,44 @@ def _unpacked(code: np.ndarray, other: np.ndarray, vocabulary: Vocabulary) -> Bi
     return Bigrams(hashes, numbers)
 
 
-def _joined(table: pa.Table, name: str) -> np.ndarray:
-    """The values of all lists of a column."""
-    return np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks])
-
-
 def count_bigrams(training: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
     """A table of bigram counts: each partition's in the order of their keys, ``ROW_BIGRAMS`` to a row.
 
-    ``n_other`` has the counts of second words without a number, one for each of their bigrams.
+    ``n_other`` has the counts of second words without a number, one for each of their bigrams,
+    and ``of_count`` how many bigrams occur 0, 1, 2 times and so on, the last of them more than ``MOST_DISCOUNTED`` + 1 times.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             found, _ = text_bigrams(batch.column("text"), vocabulary.value)
-            _, first, n = np.unique(found.keys, return_index=True, return_counts=True)
-            found = found.at(first)
+            order, first = _distinct(found.keys)
+            found, n = found.at(order[first]), np.diff(np.r_[first, len(order)]).astype(np.int32)
             part = _part(found, vocabulary.value, parts)
-            order = np.argsort(part, kind="stable")
+            order = _by_part(part, parts)
             names, cuts = np.unique(part[order], return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names), *_packed(found.at(order), cuts, vocabulary.value), _lists(n[order].astype(np.int32), cuts)], names=["part", "code", "other", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(names), *_packed(found.at(order), cuts, vocabulary.value), _blobs(n[order], cuts)], names=["part", "code", "other", "n"])
 
     def add(group: pa.Table) -> pa.Table:
-        found = _unpacked(_joined(group, "code"), _joined(group, "other"), vocabulary.value)
-        _, first, at = np.unique(found.keys, return_index=True, return_inverse=True)
-        n, found = np.bincount(at, weights=_joined(group, "n")).astype(np.int64), found.at(first)
+        found = _unpacked(_values(group.column("code"), np.int32), _values(group.column("other"), np.int64), vocabulary.value)
+        order, first = _distinct(found.keys)
+        n, found = np.add.reduceat(_values(group.column("n"), np.int32)[order].astype(np.int64), first), found.at(order[first])
         others = found.numbers[:, 1] == vocabulary.value.other
         _, word = np.unique(found.hashes[others, 1], return_inverse=True)
         n_other, cuts = np.bincount(word, weights=n[others]).astype(np.int64)[word], np.arange(0, len(n), ROW_BIGRAMS)
         part = np.full(len(cuts), group.column("part")[0].as_py())
-        lists = [*_packed(found, cuts, vocabulary.value), _lists(n, cuts), _lists(n_other, np.r_[0, np.cumsum(others)][cuts])]
-        return pa.table([pa.array(part), *lists], names=["part", "code", "other", "n", "n_other"])
+        blobs = [*_packed(found, cuts, vocabulary.value), _blobs(n, cuts), _blobs(n_other, np.r_[0, np.cumsum(others)][cuts])]
+        of_count = [np.bincount(np.minimum(some, MOST_DISCOUNTED + 2)) for some in np.split(n, cuts[1:])]
+        return pa.table([pa.array(part), *blobs, pa.array(of_count, pa.list_(pa.int64()))], names=["part", "code", "other", "n", "n_other", "of_count"])
 
-    found = training.select("text").mapInArrow(count, "part long, code array<int>, other array<long>, n array<int>")
-    return stored(found.groupBy("part").applyInArrow(add, "part long, code array<int>, other array<long>, n array<long>, n_other array<long>"), "bigrams")
+    found = training.select("text").mapInArrow(count, "part long, code binary, other binary, n binary")
+    return stored(found.groupBy("part").applyInArrow(add, "part long, code binary, other binary, n binary, n_other binary, of_count array<long>"), "bigrams")
 
 
 def _counted(table: pa.Table | pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[Bigrams, np.ndarray, np.ndarray]]:
     """The bigrams of each row of the model, their counts, and those of second words without a number."""
-    for code, other, n, n_other in zip(*(table.column(c) for c in ("code", "other", "n", "n_other"))):
-        yield _unpacked(code.values.to_numpy(), other.values.to_numpy(), vocabulary), n.values.to_numpy(), n_other.values.to_numpy()
+    for k in range(table.num_rows):
+        code, other, n, n_other = (_values(table.column(c).slice(k, 1), t) for c, t in (("code", np.int32), ("other", np.int64), ("n", np.int64), ("n_other", np.int64)))
+        yield _unpacked(code, other, vocabulary), n, n_other
 
 
 def _word_counts(found: Bigrams, words: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -241,7 +271,7 @@ def weigh_contexts(bigrams: DataFrame, vocabulary: Broadcast, factors: np.ndarra
                 sums = [np.bincount(at, weights=x) for x in (n, discounted(n, factors), of_word)]
                 yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2].astype(np.int64))], names=["context", "n", "kept", "of_words"])
 
-    sums = bigrams.drop("part").mapInArrow(add, "context long, n long, kept double, of_words long")
+    sums = bigrams.drop("part", "of_count").mapInArrow(add, "context long, n long, kept double, of_words long")
     sums = sums.groupBy("context").agg(*(F.sum(c).alias(c) for c in ("n", "kept", "of_words")))
     total, weight = context_weights(F.col("n"), F.col("kept"), F.col("of_words"), F.lit(vocabulary.value.tokens))
     return stored(sums.select("context", "n", (-F.log10(total)).alias("seen"), F.log10(weight).alias("unseen")), "contexts")
@@ -266,20 +296,20 @@ def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, voc
     """
     weights = docs.sparkSession.sparkContext.broadcast(numbered_weights(contexts, vocabulary.value))
     counted = ["n_tokens", "copies", "n_known"]
-    measures = [*counted, "log_n", "score"]
+    measures = dict.fromkeys(counted, np.int32) | {"log_n": np.float64, "score": np.float64}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             found, per_text = text_bigrams(batch.column("text"), vocabulary.value)
             text, part = np.repeat(np.arange(len(per_text)), per_text), _part(found, vocabulary.value, parts)
-            order = np.argsort(part, kind="stable")
+            order = _by_part(part, parts)
             text, part = text[order], part[order]
             first = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(part) != 0)])
             names, cuts = np.unique(part, return_index=True)
             groups = np.searchsorted(first, cuts)
             row, length = batch.column("row").to_numpy()[text[first]], np.diff(np.r_[first, len(text)]).astype(np.int32)
             name = pa.array(np.full(len(names), xxhash.xxh3_64_intdigest(row.tobytes()) >> 1))
-            yield pa.RecordBatch.from_arrays([name, pa.array(names), _lists(row, groups), _lists(length, groups), *_packed(found.at(order), cuts, vocabulary.value)], names=["slice", "part", "row", "length", "code", "other"])
+            yield pa.RecordBatch.from_arrays([name, pa.array(names), _blobs(row, groups), _blobs(length, groups), *_packed(found.at(order), cuts, vocabulary.value)], names=["slice", "part", "row", "length", "code", "other"])
 
     def score(events: pa.Table, model: pa.Table) -> pa.Table:
         if not events.num_rows:
@@ -298,45 +328,47 @@ def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, voc
         words, first = np.unique(np.concatenate(words), return_index=True)
         counts = np.concatenate(counts)[first]
         start, found = vocabulary.value.numbers(np.array([START]))[0], []
-        for name, row, length, code, other in zip(*(events.column(c) for c in ("slice", "row", "length", "code", "other"))):
-            own = _unpacked(code.values.to_numpy(), other.values.to_numpy(), vocabulary.value)
+        for some in slices(events.to_batches(), "code", SLICE_BYTES):
+            own = _unpacked(_values(some.column("code"), np.int32), _values(some.column("other"), np.int64), vocabulary.value)
             wanted, of_word = own.keys, _word_counts(own, words, counts, vocabulary.value)
             at = np.searchsorted(keys[:-1], wanted)
             new, context = keys[at] != wanted, own.numbers[:, 0]
             new |= at == len(keys) - 1
             log_p = np.where(new, np.log10(np.maximum(of_word, 1) / (vocabulary.value.tokens + 1)), log_seen[at])
             log_p += weights.value[context, new.astype(np.int8)]
-            row, length = row.values.to_numpy(), length.values.to_numpy()
-            per_row = [np.add.reduceat(x, np.cumsum(length) - length) for x in ((context == start).astype(np.int32), (of_word > 0).astype(np.int32), np.log10(of_word + 1), log_p)]
-            rare = context == vocabulary.value.other
-            found.append([name.as_py(), row, length, *per_row, np.repeat(row, length)[rare], own.hashes[rare, 0], new[rare]])
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*found), sums)], schema=sums)
+            row, length = _values(some.column("row"), np.int64), _values(some.column("length"), np.int32)
+            per_row = [length, *(np.add.reduceat(x, np.cumsum(length) - length) for x in (context == start, of_word > 0, np.log10(of_word + 1), log_p))]
+            rare, groups = context == vocabulary.value.other, _starts(some.column("row"), np.int64)
+            rare_groups = np.r_[0, np.cumsum(rare)][_starts(some.column("code"), np.int32)]
+            own_sums = [_blobs(x.astype(t), groups) for x, t in zip(per_row, measures.values())]
+            of_rare = [_blobs(x, rare_groups) for x in (np.repeat(row, length)[rare], own.hashes[rare, 0], new[rare])]
+            found.append(pa.RecordBatch.from_arrays([some.column("slice"), _blobs(row, groups), *own_sums, *of_rare], schema=sums))
+        return pa.Table.from_batches(found, sums)
 
     def add(group: pa.Table) -> pa.Table:
-        row, at = np.unique(_joined(group, "row"), return_inverse=True)
-        own = [np.bincount(at, weights=_joined(group, c)) for c in measures]
+        row, at = np.unique(_values(group.column("row"), np.int64), return_inverse=True)
+        own = [np.bincount(at, weights=_values(group.column(c), t)) for c, t in measures.items()]
         own = pa.StructArray.from_arrays([pa.array(x.astype(np.int64) if c in counted else x) for c, x in zip(measures, own)], fields=list(struct))
         # A row's own sums meet no context; its hash only spreads them.
         own = pa.table([pa.array(row), pa.array(row), pa.nulls(len(row), pa.bool_()), own], schema=flat)
-        rare = [pa.chunked_array([c.flatten() for c in group.column(name).chunks]) for name in ("rare_row", "context", "is_unseen")]
+        rare = [pa.array(_values(group.column(name), t)) for name, t in (("rare_row", np.int64), ("context", np.int64), ("is_unseen", np.bool_))]
         return pa.concat_tables([own, pa.table([*rare, pa.nulls(len(rare[0]), struct)], schema=flat)])
 
-    list_of = {c: pa.list_(pa.int32() if c in counted else pa.float64()) for c in measures}
-    sums = pa.schema({"slice": pa.int64(), "row": pa.list_(pa.int64()), **list_of, "rare_row": pa.list_(pa.int64()), "context": pa.list_(pa.int64()), "is_unseen": pa.list_(pa.bool_())})
+    sums = pa.schema({"slice": pa.int64()} | dict.fromkeys(["row", *measures, "rare_row", "context", "is_unseen"], pa.binary()))
     struct = pa.struct({c: pa.int64() if c in counted else pa.float64() for c in measures})
     flat = pa.schema({"row": pa.int64(), "context": pa.int64(), "is_unseen": pa.bool_(), "own": struct})
     spread = None
     for turn in range(PASSES):
         some = docs.where(F.pmod("row", F.lit(PASSES)) == turn)
-        events = some.mapInArrow(send, "slice long, part long, row array<long>, length array<int>, code array<int>, other array<long>")
-        by_slice = events.groupBy("part").cogroup(bigrams.groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
+        events = some.mapInArrow(send, "slice long, part long, row binary, length binary, code binary, other binary")
+        by_slice = events.groupBy("part").cogroup(bigrams.drop("of_count").groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
         # Written in two steps, so that the pairs' way to the counts, the sums' way back and the join never take up disk together.
         with passing(by_slice, "slice-sums") as by_slice:
             found = stored(by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)), "row-sums")
         spread = found if spread is None else spread.unionByName(found)
     spread = spread.join(contexts.drop("n"), "context", "left")
     weight = F.when(F.col("is_unseen"), F.col("unseen")).when(~F.col("is_unseen"), F.col("seen"))
-    own = [F.sum(f"own.{c}").alias(c) for c in measures[:-1]]
+    own = [F.sum(f"own.{c}").alias(c) for c in measures if c != "score"]
     return spread.groupBy("row").agg(*own, (F.sum("own.score") + F.coalesce(F.sum(weight), F.lit(0.0))).alias("score"))
 
 
@@ -360,8 +392,8 @@ def scored_texts(
     vocabulary = docs.sparkSession.sparkContext.broadcast(numbered)
     parts = 1 + numbered.tokens // part_tokens
     bigrams = count_bigrams(training, vocabulary, parts)
-    counts = bigrams.select(F.explode("n").alias("n")).where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect()
-    factors = good_turing({r["n"]: r["count"] for r in counts})
+    counts = bigrams.select(F.posexplode("of_count").alias("n", "bigrams")).groupBy("n").agg(F.sum("bigrams").alias("bigrams")).collect()
+    factors = good_turing({r["n"]: r["bigrams"] for r in counts})
     contexts = weigh_contexts(bigrams, vocabulary, factors)
 
     # Rows are told apart by a hash of key and text; equal rows share their sums.

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,13 @@ def test_repeated_rows_empty_tables_and_no_training(spark):
     assert len(found) == 4 and found[2] == found[3]
     assert scored(spark, [], "true") == []
     assert [r.n_known for r in scored(spark, [(1, "a b")], "false")] == [0]
+
+
+def test_blobs_of_many_rows_are_read_at_once():
+    values = np.arange(10, dtype=np.int64) << 40
+    blobs = katz_model._blobs(values, np.array([0, 3, 3, 7]))
+    assert [len(b.as_py()) for b in blobs] == [24, 0, 32, 24]
+    assert katz_model._starts(blobs, np.int64).tolist() == [0, 3, 3, 7]
+    assert katz_model._values(blobs.slice(1, 2), np.int64).tolist() == values[3:7].tolist()
+    assert katz_model._values(pa.chunked_array([blobs.slice(2), blobs.slice(1, 1), blobs.slice(0, 1)]), np.int64).tolist() == [*values[3:], *values[:3]]
+    assert katz_model._values(blobs.slice(1, 1), np.int64).tolist() == []
