@@ -37,6 +37,8 @@ SLICE_BYTES = 4 << 20
 ROW_BIGRAMS = 1 << 19
 #: Documents are scored in so many turns, which bounds the share of all word pairs that is on its way at once.
 PASSES = 2
+#: Parquet cannot encode the numbers in blobs, so stored ones are compressed more.
+COMPRESSION = "zstd"
 
 
 class Vocabulary(NamedTuple):
@@ -205,7 +207,7 @@ def count_bigrams(training: DataFrame, vocabulary: Broadcast, parts: int) -> Dat
         return pa.table([pa.array(part), *blobs, pa.array(of_count, pa.list_(pa.int64()))], names=["part", "code", "other", "n", "n_other", "of_count"])
 
     found = training.select("text").mapInArrow(count, "part long, code binary, other binary, n binary")
-    return stored(found.groupBy("part").applyInArrow(add, "part long, code binary, other binary, n binary, n_other binary, of_count array<long>"), "bigrams")
+    return stored(found.groupBy("part").applyInArrow(add, "part long, code binary, other binary, n binary, n_other binary, of_count array<long>"), "bigrams", COMPRESSION)
 
 
 def _counted(table: pa.Table | pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[Bigrams, np.ndarray, np.ndarray]]:
@@ -363,7 +365,7 @@ def _document_sums(docs: DataFrame, bigrams: DataFrame, contexts: DataFrame, voc
         events = some.mapInArrow(send, "slice long, part long, row binary, length binary, code binary, other binary")
         by_slice = events.groupBy("part").cogroup(bigrams.drop("of_count").groupBy("part")).applyInArrow(score, from_arrow_schema(sums))
         # Written in two steps, so that the pairs' way to the counts, the sums' way back and the join never take up disk together.
-        with passing(by_slice, "slice-sums") as by_slice:
+        with passing(by_slice, "slice-sums", COMPRESSION) as by_slice:
             found = stored(by_slice.groupBy("slice").applyInArrow(add, from_arrow_schema(flat)), "row-sums")
         spread = found if spread is None else spread.unionByName(found)
     spread = spread.join(contexts.drop("n"), "context", "left")
