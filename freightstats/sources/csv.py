@@ -9,6 +9,8 @@ underscores, and cast to fixed types; no inference pass runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -81,35 +83,36 @@ def land_files(spark: SparkSession, files: dict[str, str], target: str) -> DataF
     column: its type, rows, filled and distinct values, the ``total`` of numbers
     and the ``n_characters`` of text.
     """
-    out = None
+    landed = {}
     for name, path in files.items():
         table = read_shipments_csv(spark, path).drop("src_file", "loaded_at") if name == "shipments" else read_code_csv(spark, path, name)
         table.write.mode("overwrite").parquet(table_path(target, name))
-        found = column_profile(spark.read.schema(table.schema).parquet(table_path(target, name))).select(F.lit(name).alias("table_name"), "*")
-        out = found if out is None else out.unionByName(found)
-    return out
+        landed[name] = spark.read.schema(table.schema).parquet(table_path(target, name))
+    return column_profile(spark, landed) if landed else None
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """Counts, distinct values and sums of every column.
+def column_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Counts, distinct values and sums of every column of ``tables`` (by name).
 
     Equal values are counted together first, so that tasks exchange distinct
-    values and not rows.
+    values and not rows. Their counts are then summed for all tables at once.
     """
-    fields = [(f.name, f.dataType.simpleString()) for f in table.schema]
-    is_text = {name: kind == "string" for name, kind in fields}
-    cell = lambda c: F.struct(
-        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-        (F.lit(None) if is_text[c] else F.col(c)).cast("double").alias("number"),
-    )
-    cells = table.select(F.explode(F.array(*(cell(c) for c, _ in fields))).alias("cell")).groupBy("cell.column_name", "cell.value", "cell.number").agg(F.count("*").alias("n"))
-    sums = cells.groupBy("column_name").agg(
+    fields = [(name, f.name, f.dataType.simpleString()) for name, table in tables.items() for f in table.schema]
+
+    def values(name: str, table: DataFrame) -> DataFrame:
+        number = lambda f: (F.lit(None) if f.dataType.simpleString() == "string" else F.col(f.name)).cast("double")
+        cell = lambda f: F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"), number(f).alias("number"))
+        cells = table.select(F.explode(F.array(*map(cell, table.schema))).alias("cell"))
+        return cells.groupBy("cell.column_name", "cell.value", "cell.number").agg(F.count("*").alias("n")).withColumn("table_name", F.lit(name))
+
+    column = ["table_name", "column_name"]
+    sums = reduce(DataFrame.unionByName, (values(*item) for item in tables.items())).groupBy(*column).agg(
         F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_filled"), F.count("value").alias("n_distinct"),
         F.sum(F.col("number") * F.col("n")).alias("total"), F.sum(F.length("value") * F.col("n")).alias("n_characters"),
     )
-    columns = table.sparkSession.createDataFrame(fields, "column_name string, column_type string")
+    columns = spark.createDataFrame(fields, "table_name string, column_name string, column_type string")
     text, or_none = F.col("column_type") == "string", lambda c: F.coalesce(c, F.lit(0))
-    return columns.join(sums, "column_name", "left").select(
-        "column_name", "column_type", *(or_none(F.col(c)).alias(c) for c in ("n_rows", "n_filled", "n_distinct")),
+    return columns.join(sums, column, "left").select(
+        *column, "column_type", *(or_none(F.col(c)).alias(c) for c in ("n_rows", "n_filled", "n_distinct")),
         F.when(~text, or_none(F.col("total"))).alias("total"), F.when(text, or_none(F.col("n_characters"))).alias("n_characters"),
     )

@@ -61,3 +61,18 @@ def test_an_empty_file_lands_as_an_empty_table(spark, scratch):
         file.write("Code,State\r\n")
     found = land_files(spark, {"state_codes": f"{scratch}/states.csv"}, f"{scratch}/landed").collect()
     assert sorted((r.column_name, r.n_rows, r.total, r.n_characters) for r in found) == [("code", 0, 0.0, None), ("state", 0, None, 0)]
+
+
+def test_counts_of_all_landed_tables_are_summed_together(spark, scratch):
+    """Tables that share column names and values keep their own counts, though their counts are summed in one step."""
+    for name, lines in {"modes": "ModeCode,Description\n1,a\n1,a\n,b", "sctg": "SCTG,Description\n1,a"}.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(lines)
+    found = land_files(spark, {"mode_codes": f"{scratch}/modes.csv", "commodity_codes": f"{scratch}/sctg.csv"}, f"{scratch}/landed")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and plan.count("Exchange hashpartitioning") == 3
+    counts = {(r.table_name, r.column_name): (r.n_rows, r.n_filled, r.n_distinct, r.total, r.n_characters) for r in found.collect()}
+    assert counts == {
+        ("mode_codes", "mode_code"): (3, 2, 1, 2.0, None), ("mode_codes", "description"): (3, 3, 2, None, 3),
+        ("commodity_codes", "sctg"): (1, 1, 1, 1.0, None), ("commodity_codes", "description"): (1, 1, 1, None, 1),
+    }
